@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -49,7 +49,20 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    def k(x):
+        if isinstance(x, float):
+            x = float(f"{x:.6g}")
+        return (x is None, str(type(x)), x if x is not None else 0)
+
+    return tuple(k(x) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -65,4 +78,4 @@ def assert_same(df, con, sql: str) -> None:
     want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert _close(a, b), f"{a} != {b}"

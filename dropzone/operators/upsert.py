@@ -69,13 +69,16 @@ def merge_into(
     partition_by: Sequence[str],
     combine: str = "replace",
     run_id: str | None = None,
+    dedupe: bool = True,
 ) -> bool:
     """Merge ``batch`` into the Parquet table at ``table``; return False if ``run_id`` was merged before.
 
     ``combine="replace"`` keeps the batch's row for a key (insert or update
     in place); ``combine="add"`` adds the numeric non-key columns of both
     sides. ``partition_by`` must be non-empty and a function of the keys, so
-    every key lives in exactly one partition.
+    every key lives in exactly one partition. With ``dedupe=False`` the batch
+    may hold several rows per key, which then replace all stored rows of
+    that key together (for example every period of one account).
     """
     if not partition_by:
         raise ValueError("a merged table must be partitioned")
@@ -90,7 +93,7 @@ def merge_into(
         touched = _touched(batch, partition_by)
         existing = _existing(spark, table, schema, partition_by, touched)
         if combine == "replace":
-            fresh = batch.dropDuplicates(list(keys))
+            fresh = batch.dropDuplicates(list(keys)) if dedupe else batch
             merged = fresh if existing is None else existing.join(fresh, list(keys), "left_anti").unionByName(fresh)
         else:
             values = [c for c in schema.names if c not in keys and c not in partition_by]

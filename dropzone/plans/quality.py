@@ -1,6 +1,8 @@
 """Validation of raw kill and roster rows: per-rule counts, quarantine and clean tables.
 
-Every raw row gets the first rule it breaks, in a fixed order. Copies are
+Every raw row gets the first rule it breaks, in a fixed order. The
+classified rows are kept (memory, then disk) while both outputs are
+written, so the raw table is read and shuffled once. Copies are
 numbered with a window over all columns, so a group of copies is as small as
 the number of copies and no key becomes hot. Failing rows go to a quarantine
 table with their reason; passing rows go, once each, to a clean table.
@@ -8,6 +10,7 @@ table with their reason; passing rows go, once each, to a clean table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,12 +84,14 @@ def kill_validation(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     out = out_dir or new_output_dir(spark, "kill_validation")
     c = classify_kills(load(spark, root, "kill_events"), load(spark, root, "maps"), load(spark, root, "damage_causers"))
+    c = c.persist(StorageLevel.MEMORY_AND_DISK)
     raw_cols = schema_of("kill_events").names
     bad = c.where(F.col("reason") != "ok").select(*raw_cols, "reason")
     clean_cols = [F.col("norm_map").alias("map_code") if n == "map_code" else F.col("norm_causer").alias("causer_code") if n == "causer_code" else F.col(n) for n in raw_cols]
     clean = c.where(F.col("reason") == "ok").select(*clean_cols)
     bad.write.mode("overwrite").partitionBy("shard").parquet(f"{out}/quarantine")
     clean.write.mode("overwrite").partitionBy("shard").parquet(f"{out}/clean")
+    c.unpersist()
     q = spark.read.parquet(f"{out}/quarantine").groupBy("shard", "reason").agg(F.count(F.lit(1)).alias("rows"))
     ok = spark.read.parquet(f"{out}/clean").groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
     ok = ok.select("shard", F.lit("ok").alias("reason"), "rows")
@@ -116,8 +121,10 @@ def roster_validation(spark: SparkSession, root: str, out_dir: str | None = None
     """Roster rows quarantined per match, account and reason; writes quarantine and clean rosters."""
     out = out_dir or new_output_dir(spark, "roster_validation")
     c = classify_rosters(load(spark, root, "match_players"), load(spark, root, "matches"))
+    c = c.persist(StorageLevel.MEMORY_AND_DISK)
     raw_cols = schema_of("match_players").names
     c.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     c.where(F.col("reason").isNull()).select(*raw_cols).write.mode("overwrite").parquet(f"{out}/clean")
+    c.unpersist()
     q = spark.read.parquet(f"{out}/quarantine")
     return q.groupBy("match_id", "account_id", "reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -166,12 +166,18 @@ def land_telemetry(telemetry: DataFrame, out_dir: str) -> None:
     """Write one row per event to ``{out_dir}/events`` and invalid payloads to ``{out_dir}/quarantine``.
 
     Events are written partitioned by event date and type. A rerun replaces
-    both outputs.
+    both outputs. Copies meet in one task through the shuffle on
+    ``event_id``; a rebalance on the output partition columns then clusters
+    rows per date and type before the write, and adaptive execution splits a
+    date and type that is too large for one task and merges small ones, so
+    files stay few and evenly sized. The quarantine comes from a second,
+    narrow scan of ``event_id`` and ``payload`` only.
     """
-    typed = typed_events(telemetry.dropDuplicates(["event_id"]))
-    good = typed.where(F.col("_valid")).select(*INGESTED.names)
-    bad = typed.where(~F.col("_valid")).select("event_id", "payload", F.lit("payload_not_json_object").alias("reason"))
+    typed = typed_events(telemetry.where(valid_json_object("payload")))
+    good = typed.dropDuplicates(["event_id"]).hint("rebalance", "event_date", "event_type").select(*INGESTED.names)
     good.write.mode("overwrite").partitionBy("event_date", "event_type").parquet(f"{out_dir}/events")
+    bad = telemetry.select("event_id", "payload").where(~valid_json_object("payload")).dropDuplicates(["event_id"])
+    bad = bad.withColumn("reason", F.lit("payload_not_json_object"))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
 

@@ -74,3 +74,20 @@ def heatmap(
     """Per-layer heat table ``(*keys, cx, cy, n, level)`` from positioned points."""
     cells = count_cells(bin_points(points, grid, x, y), keys, distinct_col)
     return scale_intensity(cells, keys)
+
+
+def project_points(raw: DataFrame, layer: str, x: str, y: str, event_id: str | None = None) -> DataFrame:
+    """Typed ``(event_id, layer, x, y)`` points from raw records.
+
+    Coordinates are cast with ``try_cast`` so unparseable text becomes null
+    (and the point is dropped by :func:`filter_extent`); rows without a
+    layer, or with an empty one, are dropped.
+    """
+    cols = [F.col(event_id).alias("event_id")] if event_id else []
+    pts = raw.select(
+        *cols,
+        F.col(layer).cast("string").alias("layer"),
+        F.col(x).try_cast("double").alias("x"),
+        F.col(y).try_cast("double").alias("y"),
+    )
+    return pts.where(F.col("layer").isNotNull() & (F.col("layer") != ""))

@@ -71,8 +71,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     """``(id, component)`` with ``component`` = smallest id of the vertex's component.
 
     Undirected: each edge ``(src, dst)`` links both ways. Labels start as the
-    vertex's own id and repeatedly take the smallest label among neighbours
-    until no label changes.
+    vertex's own id and repeatedly take the smallest label among neighbours,
+    then the label of that label, until no label changes.
     """
     spark = edges.sparkSession
     work_root(spark)
@@ -86,9 +86,15 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
         msgs = both.join(labels.select(F.col("id").alias("src"), "label"), "src").groupBy("dst").agg(
             F.min("label").alias("m")
         )
-        new = labels.join(msgs, labels["id"] == msgs["dst"], "left").select(
+        step = labels.join(msgs, labels["id"] == msgs["dst"], "left").select(
             "id", F.least("label", F.coalesce("m", "label")).alias("label"), F.col("label").alias("old")
         )
+        # pointer jumping: a vertex's label is a vertex of the same component,
+        # so taking that vertex's own new label is safe and halves chains
+        jump = step.select(F.col("id").alias("label"), F.col("label").alias("label2"))
+        new = step.join(jump, "label", "left").select(
+            "id", F.least("label", F.coalesce("label2", "label")).alias("label"), "old"
+        )
         new = new.checkpoint()
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("id", "label")

@@ -43,26 +43,36 @@ def ordinary_match_ids(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "matches").where(ordinary()).select("match_id")
 
 
-def telemetry_events(spark: SparkSession, root: str, types: Iterable[str]) -> DataFrame:
+def telemetry_events(spark: SparkSession, root: str, types: Iterable[str], cols: list | None = None) -> DataFrame:
     """Telemetry rows of the given event types, one row per ``event_id``.
 
-    The type filter is pushed into the Parquet scan; the de-duplication
-    shuffles on ``event_id``, which spreads evenly even when one match is hot.
+    Copies of an event share every value, so the distinct rows of any
+    projection that keeps ``event_id`` are one row per event. Projecting
+    ``cols`` first (expressions allowed, such as fields read from the JSON
+    payload) keeps the shuffle narrow and lets the de-duplication run as a
+    hash aggregation with a partial, map-side step. The type filter is pushed
+    into the Parquet scan.
     """
     wanted = list(types)
     tel = load(spark, root, "telemetry").where(F.col("event_type").isin(wanted))
+    if cols is not None:
+        return tel.select(*cols).distinct()
     return tel.dropDuplicates(["event_id"])
 
 
-def telemetry_points(spark: SparkSession, root: str, event_type: str) -> DataFrame:
-    """Distinct events of one type with ``x``, ``y`` and the map of their match."""
-    tel = telemetry_events(spark, root, [event_type]).select(
+def telemetry_points(spark: SparkSession, root: str, event_type: str, extra: list | None = None) -> DataFrame:
+    """Events of one type with ``x``, ``y`` and the map of their match; copies of an event are kept.
+
+    Callers count ``event_id`` distinctly, which removes the copies in the
+    same aggregation that counts the cells.
+    """
+    tel = load(spark, root, "telemetry").where(F.col("event_type") == event_type)
+    tel = tel.select(
         "event_id",
         "match_id",
-        "account_id",
         "event_ts",
-        "payload",
         F.col("location.x").alias("x"),
         F.col("location.y").alias("y"),
+        *(extra or []),
     )
     return tel.join(match_maps(spark, root), "match_id")

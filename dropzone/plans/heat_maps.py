@@ -425,10 +425,8 @@ def vehicle_ride_heat(spark: SparkSession, root: str) -> DataFrame:
 
 def loot_heat(spark: SparkSession, root: str) -> DataFrame:
     """Item pickups per map and item category, each category on its own scale."""
-    pts = telemetry_points(spark, root, "LogItemPickup").withColumn(
-        "item_category", F.get_json_object("payload", "$.item.category")
-    )
-    pts = pts.where(F.col("item_category").isNotNull())
+    category = F.get_json_object("payload", "$.item.category").alias("item_category")
+    pts = telemetry_points(spark, root, "LogItemPickup", [category]).where(F.col("item_category").isNotNull())
     cells = count_cells(bin_points(pts, map_grid()), ["map_code", "item_category"], distinct_col="event_id")
     return scale_intensity(cells, ["map_code", "item_category"]).select(
         "map_code", "item_category", "cx", "cy", "n", "level"

@@ -201,18 +201,18 @@ def ingest_lag_report(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_states(spark: SparkSession, root: str) -> DataFrame:
     """Safe-zone states per match and elapsed second, from periodic game-state events."""
-    t = telemetry_events(spark, root, ["LogGameStatePeriodic"]).where(valid_json_object("payload"))
     el = json_double("payload", "$.gameState.elapsedTime").cast("long")
-    s = t.select(
+    cols = [
         "match_id",
         "event_id",
         "event_ts",
-        el.alias("el"),
+        F.when(valid_json_object("payload"), el).alias("el"),
         json_double("payload", "$.gameState.numAlivePlayers").cast("long").cast("int").alias("alive"),
         json_double("payload", "$.gameState.safetyZonePosition.x").alias("zone_x"),
         json_double("payload", "$.gameState.safetyZonePosition.y").alias("zone_y"),
         json_double("payload", "$.gameState.safetyZoneRadius").alias("zone_radius"),
-    ).where(F.col("el").isNotNull())
+    ]
+    s = telemetry_events(spark, root, ["LogGameStatePeriodic"], cols).where(F.col("el").isNotNull())
     state = F.struct("event_ts", "alive", "zone_x", "zone_y", "zone_radius")
     g = s.groupBy("match_id", F.col("el").cast("int").alias("elapsed_s")).agg(F.min_by(state, "event_id").alias("s"))
     return g.select("match_id", "elapsed_s", "s.event_ts", "s.alive", "s.zone_x", "s.zone_y", "s.zone_radius")
@@ -263,8 +263,9 @@ def zone_deaths_outside(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _payload_events(spark: SparkSession, root: str, event_type: str, field: str, path: str) -> DataFrame:
-    t = telemetry_events(spark, root, [event_type]).where(valid_json_object("payload"))
-    t = t.withColumn(field, json_text("payload", path)).where(F.col(field).isNotNull())
+    value = F.when(valid_json_object("payload"), json_text("payload", path)).alias(field)
+    t = telemetry_events(spark, root, [event_type], ["event_id", "match_id", "account_id", value])
+    t = t.where(F.col(field).isNotNull())
     return t.join(match_maps(spark, root).select("match_id", "map_code"), "match_id")
 
 
@@ -289,14 +290,17 @@ def vehicle_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def damage_by_attacker(spark: SparkSession, root: str) -> DataFrame:
     """Hits, damage and distinct victims per match, attacker and damage causer."""
-    t = telemetry_events(spark, root, ["LogPlayerTakeDamage"]).where(valid_json_object("payload"))
-    t = t.select(
+    valid = valid_json_object("payload")
+    cols = [
+        "event_id",
         "match_id",
         "account_id",
-        json_text("payload", "$.attacker").alias("attacker"),
+        F.when(valid, json_text("payload", "$.attacker")).alias("attacker"),
         json_text("payload", "$.damageCauserName").alias("causer"),
         json_double("payload", "$.damage").alias("damage"),
-    ).where(F.col("attacker").isNotNull() & F.col("damage").isNotNull())
+    ]
+    t = telemetry_events(spark, root, ["LogPlayerTakeDamage"], cols)
+    t = t.where(F.col("attacker").isNotNull() & F.col("damage").isNotNull())
     return t.groupBy("match_id", "attacker", "causer").agg(
         F.count(F.lit(1)).alias("hits"), F.sum("damage").alias("damage"), F.countDistinct("account_id").alias("victims")
     )
@@ -304,15 +308,16 @@ def damage_by_attacker(spark: SparkSession, root: str) -> DataFrame:
 
 def player_travel(spark: SparkSession, root: str) -> DataFrame:
     """Distance each player covered per match along their position, landing and ride samples."""
-    t = telemetry_events(spark, root, ["LogPlayerPosition", "LogParachuteLanding", "LogVehicleRide"])
-    t = t.where(F.col("account_id").isNotNull()).select(
+    cols = [
         "match_id",
         "account_id",
         "event_id",
         F.unix_micros("event_ts").alias("t"),
         F.col("location.x").alias("x"),
         F.col("location.y").alias("y"),
-    )
+    ]
+    t = telemetry_events(spark, root, ["LogPlayerPosition", "LogParachuteLanding", "LogVehicleRide"], cols)
+    t = t.where(F.col("account_id").isNotNull())
     t = t.where(finite("x") & finite("y") & (F.col("x") >= 0) & (F.col("y") >= 0))
     p = path_length(t, ["match_id", "account_id"], "t", "event_id")
     return p.select("match_id", "account_id", "samples", (F.col("length") / 100).alias("distance_m"))
@@ -320,9 +325,10 @@ def player_travel(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_to_death(spark: SparkSession, root: str) -> DataFrame:
     """How far players got from their landing spot before dying, per map (ordinary matches)."""
-    t = telemetry_events(spark, root, ["LogParachuteLanding"]).where(F.col("account_id").isNotNull())
-    t = t.where(finite("location.x") & finite("location.y"))
-    first = F.struct(F.col("location.x").alias("x"), F.col("location.y").alias("y"))
+    cols = ["event_id", "match_id", "account_id", "event_ts", F.col("location.x").alias("x"), F.col("location.y").alias("y")]
+    t = telemetry_events(spark, root, ["LogParachuteLanding"], cols).where(F.col("account_id").isNotNull())
+    t = t.where(finite("x") & finite("y"))
+    first = F.struct("x", "y")
     landings = t.groupBy("match_id", "account_id").agg(
         F.min_by(first, F.struct("event_ts", "event_id")).alias("l")
     )

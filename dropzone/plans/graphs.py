@@ -53,3 +53,10 @@ def squad_groups(spark: SparkSession, root: str) -> DataFrame:
     return cc.join(sizes, "component").select(
         F.col("id").alias("account_id"), F.col("component").alias("group_id"), "size"
     )
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "kill_graph_rank",
+    "squad_groups",
+)

@@ -106,7 +106,9 @@ def reduce_shards_to_cells(
     One pass over the shards counts cells and dropped rows together (a
     grouped count with a partial aggregation before the shuffle). The cells
     are written under ``out_dir`` as ``parquet`` and ``tsv``, partitioned by
-    ``map_code``; an existing output is refused unless ``overwrite``.
+    ``map_code``, and the rows dropped for an unknown map or an unplaceable
+    position as ``dropped``; an existing output is refused unless
+    ``overwrite``.
     """
     kills = scan_shards(spark, shards_path, schema_of("kill_events"))
     if shards is not None:
@@ -121,7 +123,11 @@ def reduce_shards_to_cells(
     pq, tsv = f"{out_dir}/parquet", f"{out_dir}/tsv"
     write_results(cells, pq, "parquet", ["map_code"], mode)
     write_results(cells, tsv, "tsv", ["map_code"], mode)
-    drops = {r["status"]: r["n"] for r in counted.where(F.col("status") != "ok").groupBy("status").agg(F.sum("n").alias("n")).collect()}
+    dropped = counted.where(F.col("status") != "ok").groupBy(F.col("status").alias("reason")).agg(
+        F.sum("n").alias("rows")
+    )
+    dropped.coalesce(1).write.mode(mode).parquet(f"{out_dir}/dropped")
+    drops = {r["reason"]: r["rows"] for r in spark.read.parquet(f"{out_dir}/dropped").collect()}
     counted.unpersist()
     return CellsRun(
         read_results(spark, pq, CELLS),
@@ -219,3 +225,13 @@ def heat_tiles_all_layers(spark: SparkSession, root: str, out_dir: str | None =
     out = out_dir or new_output_dir(spark, "layer_tiles")
     write_results(tiles, out, "parquet", ["layer", "map_code"])
     return read_results(spark, out, LAYER_TILES)
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "kill_shards_to_cells",
+    "cells_to_heat_tiles",
+    "daily_kill_heat",
+    "merge_cell_results",
+    "heat_tiles_all_layers",
+)

@@ -449,3 +449,25 @@ def position_heat_by_phase(spark: SparkSession, root: str) -> DataFrame:
     phase = F.when(e_us < 300_000_000, "early").when(e_us < 1_200_000_000, "mid").otherwise("late")
     cells = count_cells(bin_points(pts.withColumn("phase", phase), map_grid()), ["map_code", "phase"], "event_id")
     return cells.select("map_code", "phase", "cx", "cy", "n")
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "kill_heatmap",
+    "shard_subset_heat",
+    "killer_position_heat",
+    "early_kill_heat",
+    "weapon_category_heat",
+    "match_death_heat",
+    "kill_heat_week_change",
+    "mode_heat_difference",
+    "smoothed_kill_heat",
+    "heat_zoom_levels",
+    "top_hot_cells",
+    "landing_heatmap",
+    "care_package_heat",
+    "vehicle_ride_heat",
+    "loot_heat",
+    "hot_drop_zones",
+    "position_heat_by_phase",
+)

@@ -133,3 +133,10 @@ def player_name_history(spark: SparkSession, root: str, table: str | None = None
     table = table or new_output_dir(spark, "name_history")
     merge_name_observations(spark, table, name_observations(spark, root))
     return read_history(spark, table)
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "roster_upsert",
+    "player_name_history",
+)

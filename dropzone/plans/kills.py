@@ -321,3 +321,22 @@ def suspicious_accuracy(spark: SparkSession, root: str) -> DataFrame:
         F.avg("distance_m").alias("mean_m"),
     )
     return a.where((F.col("kills") >= 20) & (F.col("headshot_share") >= 0.4) & (F.col("mean_m") >= 60))
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "weapon_kill_share",
+    "kill_distance_by_weapon",
+    "kill_distance_quantiles",
+    "headshot_rate_by_category",
+    "teamkills",
+    "environment_deaths",
+    "top_killers",
+    "nemesis_pairs",
+    "time_to_first_kill",
+    "kill_timeline",
+    "kill_streaks",
+    "kill_reconciliation",
+    "banned_player_kills",
+    "suspicious_accuracy",
+)

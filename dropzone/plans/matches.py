@@ -158,3 +158,14 @@ def matches_missing_telemetry(spark: SparkSession, root: str) -> DataFrame:
     seen = load(spark, root, "telemetry").select("match_id").distinct()
     m = load(spark, root, "matches").select("match_id", "started_at", "telemetry_url")
     return m.join(seen, "match_id", "left_anti")
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "match_summary",
+    "winning_rosters",
+    "match_mix_rollup",
+    "concurrent_matches",
+    "match_duration_quantiles",
+    "matches_missing_telemetry",
+)

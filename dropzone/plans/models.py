@@ -238,3 +238,12 @@ def death_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
         "centre_x",
         "centre_y",
     )
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "placement_model",
+    "ban_risk_model",
+    "skill_rating",
+    "death_hotspot_clusters",
+)

@@ -202,3 +202,16 @@ def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
     j = a.join(c, "account_id")
     off = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     return j.groupBy("cohort_week", off).agg(F.count(F.lit(1)).alias("accounts"))
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "player_career_stats",
+    "kd_leaderboard",
+    "placement_profile",
+    "survival_histogram",
+    "daily_active_players",
+    "daily_active_players_approx",
+    "play_sessions",
+    "weekly_retention",
+)

@@ -128,3 +128,10 @@ def roster_validation(spark: SparkSession, root: str, out_dir: str | None = None
     c.unpersist()
     q = spark.read.parquet(f"{out}/quarantine")
     return q.groupBy("match_id", "account_id", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "kill_validation",
+    "roster_validation",
+)

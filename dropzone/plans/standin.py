@@ -59,3 +59,10 @@ def events_standin_heat(spark: SparkSession, root: str) -> DataFrame:
 def events_standin_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Dense 16 x 16 pixel tiles of the stand-in hotspot table, padded past the grid edge."""
     return rasterize_tiles(events_standin_heat(spark, root), ["layer"], 16)
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "events_standin_heat",
+    "events_standin_tiles",
+)

@@ -341,3 +341,18 @@ def landing_to_death(spark: SparkSession, root: str) -> DataFrame:
     j = j.join(match_maps(spark, root).select("match_id", "map_code"), "match_id")
     j = j.withColumn("dm", distance_m("l.x", "l.y", "d.x", "d.y"))
     return j.groupBy("map_code").agg(F.count(F.lit(1)).alias("players"), F.avg("dm").alias("avg_m"), F.max("dm").alias("max_m"))
+
+
+# Jobs of this module, each a function of (spark, data root).
+JOBS = (
+    "telemetry_ingest",
+    "ingest_lag_report",
+    "zone_timeline",
+    "survivors_curve",
+    "zone_deaths_outside",
+    "item_pickup_popularity",
+    "vehicle_usage",
+    "damage_by_attacker",
+    "player_travel",
+    "landing_to_death",
+)

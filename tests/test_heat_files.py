@@ -87,3 +87,27 @@ def test_standin_heat_and_tiles(spark, request, which):
     con = duck(root)
     assert_same(standin.events_standin_heat(spark, root), con, standin.EVENTS_STANDIN_HEAT_SQL)
     assert_same(standin.events_standin_tiles(spark, root), con, standin.EVENTS_STANDIN_TILES_SQL)
+
+
+STAGES = [
+    (standin.standin_points, standin.STANDIN_POINTS_SQL),
+    (standin.standin_valid_points, standin.STANDIN_VALID_SQL),
+    (standin.standin_binned_points, standin.STANDIN_BINNED_SQL),
+    (standin.standin_cells, standin.STANDIN_CELLS_SQL),
+    (standin.standin_scaled_cells, standin.EVENTS_STANDIN_HEAT_SQL),
+    (standin.standin_cells_written, standin.STANDIN_CELLS_SQL),
+    (standin.standin_cells_reloaded, standin.STANDIN_CELLS_SQL),
+    (standin.kill_rows_of_shards, standin.KILL_ROWS_OF_SHARDS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STAGES, ids=[s[0].__name__ for s in STAGES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_operator_stages(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), duck(root), sql)
+
+
+def test_rendered_standin_tiles_decode(spark, sf001):
+    for t in standin.standin_rendered_tiles(spark, sf001).collect():
+        assert decode_png(bytes(t.png))[2] == list(t.pixels)

@@ -29,6 +29,8 @@ from dropzone.sources import fs
 from dropzone.sources.schemas import schema_of
 
 WINDOW_S = 300
+# Upper bound on distinct event dates in one micro-batch (ids are pruned by date).
+MAX_DATES = 10_000
 
 COUNTS = T.StructType(
     [
@@ -74,7 +76,9 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
     if not fs.committed(spark, staged):
         b = batch.select("event_id", "event_type", "event_ts").dropDuplicates(["event_id"])
         b = b.withColumn("event_date", utc_date("event_ts"))
-        dates = [r[0] for r in b.select("event_date").distinct().collect()]
+        dates = [r[0] for r in b.select("event_date").distinct().limit(MAX_DATES + 1).collect()]
+        if len(dates) > MAX_DATES:
+            raise ValueError("a batch spans too many event dates; lower maxFilesPerTrigger")
         if fs.exists(spark, seen_path) and dates:
             seen = spark.read.schema(SEEN).parquet(seen_path).where(F.col("event_date").isin(dates))
             b = b.join(seen.select("event_id"), "event_id", "left_anti")
@@ -102,7 +106,7 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
 
     ids = new.select("event_id", "event_date")
     if fs.exists(spark, seen_path):
-        dates = [r[0] for r in ids.select("event_date").distinct().collect()]
+        dates = [r[0] for r in ids.select("event_date").distinct().limit(MAX_DATES + 1).collect()]
         if dates:
             old = spark.read.schema(SEEN).parquet(seen_path).where(F.col("event_date").isin(dates))
             ids = ids.join(old.select("event_id"), "event_id", "left_anti")

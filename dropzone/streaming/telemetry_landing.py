@@ -18,6 +18,9 @@ from dropzone.plans.telemetry import INGESTED, typed_events
 from dropzone.sources import fs
 from dropzone.sources.schemas import schema_of
 
+# Upper bound on (event date, event type) partitions one micro-batch may touch.
+MAX_TOUCHED = 10_000
+
 STREAM_QUARANTINE = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -31,7 +34,9 @@ STREAM_QUARANTINE = T.StructType(
 def _existing(spark: SparkSession, path: str, schema: T.StructType, touched: DataFrame, cols: list[str]) -> DataFrame | None:
     if not fs.exists(spark, path):
         return None
-    values = [tuple(r) for r in touched.collect()]
+    values = [tuple(r) for r in touched.limit(MAX_TOUCHED + 1).collect()]
+    if len(values) > MAX_TOUCHED:
+        raise ValueError("a batch touches too many partitions; lower maxFilesPerTrigger")
     if not values:
         return None
     cond = None

@@ -113,3 +113,17 @@ def test_heat_plan_shape(spark, sf001):
     assert "partial_count" in plan
     assert "BroadcastHashJoin" in plan
     assert "ReadSchema: struct<map_code:string,victim_x:double,victim_y:double>" in plan
+
+
+def test_json_shards_with_a_broken_line(spark, scratch):
+    folder = os.path.join(scratch, "json")
+    os.makedirs(folder)
+    # made-up shard lines; the third one is cut off mid-record
+    with open(os.path.join(folder, "part-0.json"), "w") as f:
+        f.write('{"event_id": 1, "layer": "a", "x": 1.5, "y": 2.5}\n')
+        f.write('{"event_id": 2, "layer": "b", "x": 300.0, "y": 2.5}\n')
+        f.write('{"event_id": 3, "layer": "a", "x": 1\n')
+    raw = scan_shards(spark, folder, EDGE_SCHEMA, "json").cache()
+    assert raw.where(F.col("_corrupt_record").isNotNull()).count() == 1
+    heat = heatmap(project_points(raw, "layer", "x", "y"), GRID, ["layer"]).collect()
+    assert [(r.layer, r.cx, r.cy, r.n, r.level) for r in heat] == [("a", 0, 0, 1, 255)]

@@ -17,15 +17,24 @@ from dropzone.functions.columns import norm_code
 BROADCAST_MAX_ROWS = 100_000
 
 
+# Outcome of earlier size checks, per session and set of input files.
+_CHECKED: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it.
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap however
-    large the table turns out to be.
+    large the table turns out to be. Its outcome is remembered for the same
+    session and input files; it only chooses the join strategy, so a stale
+    answer can cost speed but never changes a result.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), tuple(sorted(df.inputFiles())), df.schema.simpleString(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df
 
 
 def map_dim(maps: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ def dense_rank_by(df: DataFrame, col: str, ascending: bool = True, out: str = "r
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_part", "_offset")
+    # one row per partition of the ranking shuffle, so the broadcast is small by construction
     ranks = local.join(F.broadcast(offsets), "_part").select(col, (F.col("_offset") + F.col("_local")).cast("int").alias(out))
     return df.join(ranks, col)
 

@@ -320,7 +320,7 @@ def kill_heat_week_change(spark: SparkSession, root: str) -> DataFrame:
         F.lit(0).cast("long").alias("n"),
         F.col("n").alias("p"),
     )
-    last = cells.agg(F.max("week").alias("last_week"))
+    last = cells.agg(F.max("week").alias("last_week"))  # one row, so broadcasting it is safe
     both = cur.unionByName(nxt).join(F.broadcast(last), F.col("week") <= F.col("last_week"))
     out = both.groupBy("map_code", "week", "cx", "cy").agg(F.sum("n").alias("n"), F.sum("p").alias("prev_n"))
     return out.select(

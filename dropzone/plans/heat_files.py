@@ -227,6 +227,34 @@ def heat_tiles_all_layers(spark: SparkSession, root: str, out_dir: str | None =
     return read_results(spark, out, LAYER_TILES)
 
 
+
+DAY_TILES = T.StructType(
+    [
+        T.StructField("map_code", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("tx", T.IntegerType()),
+        T.StructField("ty", T.IntegerType()),
+        T.StructField("pixels", T.ArrayType(T.IntegerType())),
+        T.StructField("png", T.BinaryType()),
+    ]
+)
+
+
+def daily_heat_tiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Time-lapse frames: each day's death heat per map cut into 16 x 16 tiles with PNGs.
+
+    Levels are scaled per map and day, as in :func:`daily_kill_heat`; tiles
+    are written partitioned by map and day, so a player of the frames reads
+    one folder per frame.
+    """
+    kills = load(spark, root, "kill_events").select("match_id", "map_code", "victim_x", "victim_y", "event_ts")
+    heat = hm.daily_death_heat(kills, load(spark, root, "maps"))
+    tiles = render_tiles(rasterize_tiles(heat, ["map_code", "day"], TILE), TILE).select(*DAY_TILES.names)
+    out = out_dir or new_output_dir(spark, "daily_heat_tiles")
+    write_results(tiles, out, "parquet", ["map_code", "day"])
+    return read_results(spark, out, DAY_TILES)
+
+
 # Jobs of this module, each a function of (spark, data root).
 JOBS = (
     "kill_shards_to_cells",
@@ -234,4 +262,5 @@ JOBS = (
     "daily_kill_heat",
     "merge_cell_results",
     "heat_tiles_all_layers",
+    "daily_heat_tiles",
 )

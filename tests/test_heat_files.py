@@ -111,3 +111,16 @@ def test_operator_stages(spark, request, which, job, sql):
 def test_rendered_standin_tiles_decode(spark, sf001):
     for t in standin.standin_rendered_tiles(spark, sf001).collect():
         assert decode_png(bytes(t.png))[2] == list(t.pixels)
+
+
+def test_daily_heat_tiles_are_the_daily_levels(spark, odd, scratch):
+    tiles = hf.daily_heat_tiles(spark, odd, os.path.join(scratch, "frames")).collect()
+    heat = hm.daily_death_heat(hm.load(spark, odd, "kill_events"), hm.load(spark, odd, "maps")).collect()
+    want = {(r.map_code, r.day, r.cx, r.cy): r.level for r in heat}
+    got = {}
+    for t in tiles:
+        assert decode_png(bytes(t.png))[2] == list(t.pixels)
+        for i, p in enumerate(t.pixels):
+            if p:
+                got[(t.map_code, t.day, t.tx * 16 + i % 16, t.ty * 16 + i // 16)] = p
+    assert got == want

@@ -97,24 +97,38 @@ def _periods(obs: DataFrame) -> DataFrame:
     )
 
 
+OBSERVATIONS = T.StructType(
+    [
+        T.StructField("account_id", T.StringType()),
+        T.StructField("match_id", T.StringType()),
+        T.StructField("player_name", T.StringType()),
+        T.StructField("seen_at", T.TimestampType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+
 def merge_name_observations(spark: SparkSession, table: str, obs: DataFrame, run_id: str | None = None) -> bool:
     """Merge name observations ``(account_id, player_name, seen_at, match_id)`` into the history.
 
-    The stored periods of the touched accounts are turned back into
-    observations (their first and last sightings), combined with the new
-    ones, and re-cut into periods: a new name closes the open period, and a
-    repeated batch leaves the table as it was. Window partitions hold one
-    account's name changes.
+    Observations are first merged into a log kept beside the history
+    (``_observations``, keyed by account and match, same buckets). The periods
+    of every account the batch touches are then cut again from that
+    account's whole log and replace its stored periods: a new name closes the
+    open period, batches may arrive in any order, and a repeated batch leaves
+    the table as it was. Window partitions hold one account's observations.
     """
-    obs = obs.select("account_id", "player_name", "seen_at", "match_id").distinct()
-    if fs.exists(spark, table):
-        stored = spark.read.schema(HISTORY).parquet(table).join(obs.select("account_id").distinct(), "account_id", "left_semi")
-        old = stored.select("account_id", "player_name", F.col("valid_from").alias("seen_at"), F.col("first_match_id").alias("match_id")).unionByName(
-            stored.select("account_id", "player_name", F.col("last_seen").alias("seen_at"), F.col("last_match_id").alias("match_id"))
-        )
-        obs = obs.unionByName(old).distinct()
+    log = f"{table}/_observations"
+    obs = obs.select("account_id", "match_id", "player_name", "seen_at").distinct().withColumn(
+        "bucket", _bucket("account_id")
+    )
+    merge_into(spark, log, obs.select(*OBSERVATIONS.names), ["account_id", "match_id"], ["bucket"], "replace")
+    touched = obs.select("account_id").distinct()
+    history_of_touched = (
+        spark.read.schema(OBSERVATIONS).parquet(log).join(touched, "account_id", "left_semi").drop("bucket")
+    )
     work_root(spark)  # checkpoints go to the session's shared folder
-    periods = _periods(obs).checkpoint()
+    periods = _periods(history_of_touched).checkpoint()
     return merge_into(spark, table, periods, ["account_id"], ["bucket"], "replace", run_id, dedupe=False)
 
 

@@ -64,3 +64,12 @@ def test_name_history_in_time_order_batches(spark, sf001, scratch):
     kt.merge_name_observations(spark, table, obs.where(F.unix_micros("seen_at") <= cut))
     kt.merge_name_observations(spark, table, obs.where(F.unix_micros("seen_at") > cut))
     assert_same(kt.read_history(spark, table), duck(sf001), kt.PLAYER_NAME_HISTORY_SQL)
+
+
+def test_name_history_out_of_order_batches(spark, odd, scratch):
+    table = os.path.join(scratch, "names3")
+    obs = kt.name_observations(spark, odd)
+    h = F.pmod(F.xxhash64("match_id"), F.lit(3))
+    for i in (2, 0, 1, 0):
+        kt.merge_name_observations(spark, table, obs.where(h == i))
+    assert_same(kt.read_history(spark, table), duck(odd), kt.PLAYER_NAME_HISTORY_SQL)

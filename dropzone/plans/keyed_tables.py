@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from dropzone.operators.upsert import merge_into
 from dropzone.plans.common import load
 from dropzone.session import new_output_dir, work_root
-from dropzone.sources import fs
 from dropzone.sources.schemas import schema_of
 
 BUCKETS = 64

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from dropzone.functions.columns import distance_m, finite, json_double, json_text, utc_date, valid_json_object
 from dropzone.operators.asof import asof_join
-from dropzone.operators.lookup import attach_causer, attach_map
+from dropzone.operators.lookup import attach_causer
 from dropzone.operators.series import path_length
 from dropzone.plans.common import distinct_rows, load, match_maps, ordinary, telemetry_events
 from dropzone.session import new_output_dir

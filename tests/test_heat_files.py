@@ -76,9 +76,17 @@ def test_daily_rerun_replaces_only_that_day(spark, sf001, scratch):
 def test_all_layer_tiles(spark, sf001, scratch):
     tiles = hf.heat_tiles_all_layers(spark, sf001, os.path.join(scratch, "layers")).collect()
     assert {t.layer for t in tiles} == {"death", "kill", "landing"}
+    want = {}
+    for layer, job in (("death", hm.kill_heatmap), ("kill", hm.killer_position_heat), ("landing", hm.landing_heatmap)):
+        for r in job(spark, sf001).collect():
+            want[(layer, r.map_code, r.cx, r.cy)] = r.level
+    got = {}
     for t in tiles:
         assert decode_png(bytes(t.png))[2] == list(t.pixels)
-        assert any(t.pixels)
+        for i, p in enumerate(t.pixels):
+            if p:
+                got[(t.layer, t.map_code, t.tx * 16 + i % 16, t.ty * 16 + i // 16)] = p
+    assert got == want
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

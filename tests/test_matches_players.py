@@ -40,8 +40,28 @@ def test_approx_daily_players_within_error(spark, request, which):
             assert abs(got[key] - n) <= 0.05 * n
 
 
-def test_duration_quantiles_are_group_values(spark, sf001):
-    con = duck(sf001)
-    for r in mt.match_duration_quantiles(spark, sf001).collect():
-        assert r.p50 <= r.p90
-        assert r.matches > 0
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_duration_quantiles_within_rank_error(spark, request, which):
+    import math
+
+    root = request.getfixturevalue(which)
+    con = duck(root)
+    rows = con.execute(
+        """SELECT m.map_code, g.game_mode, g.duration_s FROM matches g
+           JOIN (SELECT upper(map_code) AS k, map_code FROM maps) m ON upper(trim(g.map_code)) = m.k
+           WHERE g.duration_s IS NOT NULL AND NOT g.is_custom"""
+    ).fetchall()
+    groups = {}
+    for m, g, d in rows:
+        groups.setdefault((m, g), []).append(d)
+    got = {(r.map_code, r.game_mode): r for r in mt.match_duration_quantiles(spark, root).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        r = got[key]
+        assert r.matches == n and r.p50 <= r.p90
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            want = max(1, math.ceil(q * n))
+            tol = max(1, int(0.01 * n))
+            assert any(abs(i + 1 - want) <= tol for i, x in enumerate(values) if x == v)

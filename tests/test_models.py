@@ -64,3 +64,35 @@ def test_hotspot_clusters_laws(spark, sf001):
         rows.sort(key=lambda r: r.rank)
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         assert all(a.deaths >= b.deaths for a, b in zip(rows, rows[1:]))
+
+
+def test_hotspot_clusters_against_brute_force(spark, sf001):
+    cells = {}
+    from dropzone.plans import heat_maps as hm
+
+    for r in hm.kill_heatmap(spark, sf001).collect():
+        cells.setdefault(r.map_code, {})[(r.cx, r.cy)] = r.n
+    want = {}
+    for m, cs in cells.items():
+        mean = sum(cs.values()) / len(cs)
+        hot = {c for c, n in cs.items() if n >= md.HOT_FACTOR * mean and n >= 2}
+        seen = set()
+        for c in sorted(hot):
+            if c in seen:
+                continue
+            stack, comp = [c], []
+            seen.add(c)
+            while stack:
+                x, y = stack.pop()
+                comp.append((x, y))
+                for dx in (-1, 0, 1):
+                    for dy in (-1, 0, 1):
+                        nb = (x + dx, y + dy)
+                        if nb in hot and nb not in seen:
+                            seen.add(nb)
+                            stack.append(nb)
+            want.setdefault(m, []).append((sum(cs[c] for c in comp), len(comp)))
+    got = {}
+    for r in md.death_hotspot_clusters(spark, sf001).collect():
+        got.setdefault(r.map_code, []).append((r.deaths, r.cells))
+    assert {m: sorted(v) for m, v in got.items()} == {m: sorted(v) for m, v in want.items()}

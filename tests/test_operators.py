@@ -1,5 +1,7 @@
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,3 +129,51 @@ def test_json_shards_with_a_broken_line(spark, scratch):
     assert raw.where(F.col("_corrupt_record").isNotNull()).count() == 1
     heat = heatmap(project_points(raw, "layer", "x", "y"), GRID, ["layer"]).collect()
     assert [(r.layer, r.cx, r.cy, r.n, r.level) for r in heat] == [("a", 0, 0, 1, 255)]
+
+
+def test_cell_count_shuffles_once(spark, sf001):
+    from dropzone.plans.heat_maps import death_cells, load
+
+    cells = death_cells(load(spark, sf001, "kill_events"), load(spark, sf001, "maps"))
+    plan = formatted_plan(cells)
+    shuffles = [line for line in plan.splitlines() if line.strip().startswith("Arguments: hashpartitioning")]
+    # the kill rows shuffle once, as partial counts per cell; the other exchange
+    # only de-duplicates the small map lookup before it is broadcast
+    fact = [line for line in shuffles if "map_key" not in line]
+    assert len(fact) == 1 and "cx#" in fact[0]
+    assert len(shuffles) == 2
+
+
+def _python_cell(x, y, x0, x1, y0, y1, nx, ny):
+    import math
+
+    if x is None or y is None or math.isnan(x) or math.isnan(y):
+        return None
+    if not (x0 <= x < x1 and y0 <= y < y1):
+        return None
+    cx = min(math.floor((x - x0) / ((x1 - x0) / nx)), nx - 1)
+    cy = min(math.floor((y - y0) / ((y1 - y0) / ny)), ny - 1)
+    return cx, cy
+
+
+
+_coord = st.one_of(
+    st.none(),
+    st.floats(allow_nan=True, allow_infinity=True, width=64),
+    st.sampled_from([0.0, -0.0, 255.99999999999997, 256.0, 99.99999999999999, 100.0, 8.0, 5.0]),
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(_coord, _coord), min_size=1, max_size=200))
+def test_binning_matches_python(spark, points):
+    from dropzone.operators.heat import bin_points
+
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(points)], "i int, x double, y double")
+    got = {r.i: (r.cx, r.cy) for r in bin_points(df, GRID).collect()}
+    want = {}
+    for i, (x, y) in enumerate(points):
+        c = _python_cell(x, y, 0.0, 256.0, 0.0, 100.0, 32, 20)
+        if c is not None:
+            want[i] = c
+    assert got == want

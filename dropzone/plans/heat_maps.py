@@ -22,7 +22,7 @@ from dropzone.sources.schemas import schema_of
 from dropzone.sources.tables import scan_shards, select_shards, table_path
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns; tests compare with it.
+# SQL (DuckDB) of the expected result, stating what each job returns; tests compare with it.
 
 _MAPS = "m AS (SELECT upper(map_code) AS k, map_code, CAST(extent_cm AS DOUBLE) AS ext FROM maps)"
 

@@ -16,7 +16,7 @@ from dropzone.operators.lookup import attach_causer, attach_map
 from dropzone.operators.ranking import top_k
 from dropzone.plans.common import distinct_rosters, distinct_rows, load, ordinary
 
-# Reference SQL (DuckDB) stating what each job returns.
+# SQL (DuckDB) of the expected result, stating what each job returns.
 
 _DK = "dk AS (SELECT DISTINCT * FROM kill_events)"
 _MAPS = "m AS (SELECT upper(map_code) AS k, map_code FROM maps)"

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dropzone.functions.columns import utc_date, utc_monday
+from dropzone.functions.columns import utc_date, utc_monday, valid_json_object
 from dropzone.operators.heat import MAP_CELLS, bin_points, count_cells, map_grid, scale_intensity
 from dropzone.operators.lookup import attach_causer, attach_map
 from dropzone.plans.common import load, ordinary, telemetry_points
@@ -425,7 +425,9 @@ def vehicle_ride_heat(spark: SparkSession, root: str) -> DataFrame:
 
 def loot_heat(spark: SparkSession, root: str) -> DataFrame:
     """Item pickups per map and item category, each category on its own scale."""
-    category = F.get_json_object("payload", "$.item.category").alias("item_category")
+    category = F.when(valid_json_object("payload"), F.get_json_object("payload", "$.item.category")).alias(
+        "item_category"
+    )
     pts = telemetry_points(spark, root, "LogItemPickup", [category]).where(F.col("item_category").isNotNull())
     cells = count_cells(bin_points(pts, map_grid()), ["map_code", "item_category"], distinct_col="event_id")
     return scale_intensity(cells, ["map_code", "item_category"]).select(

@@ -3,9 +3,9 @@
 Each iteration is one join of the edge table with the current vertex values
 and one aggregation per target vertex (partial aggregation first, so a
 vertex with a huge in-degree does not skew a task). The new vertex values
-are checkpointed to the session's shared checkpoint folder after every
-iteration: the plan of the next iteration starts from those files, so it
-does not grow, and a lost executor costs at most one iteration. Only scalars
+are checkpointed to the session's shared checkpoint folder (PageRank: every
+few iterations, cached in between; components: every iteration), so plans
+stay small and a lost executor costs at most a few iterations. Only scalars
 (the convergence measure) reach the driver.
 """
 
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from dropzone.session import work_root
 
+# PageRank iterations between checkpoints (cached in between).
+PAGERANK_CHECKPOINT_EVERY = 4
+
 def pagerank(
     edges: DataFrame,
     vertices: DataFrame,
@@ -47,7 +50,8 @@ def pagerank(
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).collect()[0][0]
     bound = rel_tol * (1.0 - damping) / n * (1.0 - damping) / damping
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
+    cached = None
+    for i in range(1, max_iter + 1):
         contrib = trans.join(ranks.select(F.col("id").alias("src"), "r"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("r")).alias("c")
         )
@@ -57,10 +61,15 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("r"),
             F.col("r").alias("old"),
         )
-        new = new.checkpoint()
+        # the plan doubles each iteration (ranks feed both sides), so cut it
+        # with a checkpoint every few iterations and cache in between
+        new = new.checkpoint() if i % PAGERANK_CHECKPOINT_EVERY == 0 else new.persist()
         diff, dangling_mass = new.agg(
             F.sum(F.abs(F.col("r") - F.col("old"))), F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0))
         ).collect()[0]
+        if cached is not None:
+            cached.unpersist()
+        cached = new if new.is_cached else None
         ranks = new.select("id", "dangling", "r")
         if diff * damping / (1.0 - damping) < bound:
             break

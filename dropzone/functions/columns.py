@@ -55,11 +55,6 @@ def valid_json_object(col: str | Column) -> Column:
     return F.coalesce(F.json_object_keys(_c(col)).isNotNull(), F.lit(False))
 
 
-def valid_json(col: str | Column) -> Column:
-    """True when the text parses as any JSON value (object, array or scalar)."""
-    return F.coalesce(F.try_parse_json(_c(col)).isNotNull(), F.lit(False))
-
-
 def json_text(col: str | Column, path: str) -> Column:
     """Text at a JSON path, null when the document is invalid or the path is missing."""
     return F.get_json_object(_c(col), path)

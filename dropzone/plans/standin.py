@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from dropzone.functions.columns import valid_json
+from dropzone.functions.columns import valid_json_object
 from dropzone.functions.grid import Grid
 from dropzone.operators.heat import bin_points, count_cells, filter_extent, heatmap, project_points, scale_intensity
 from dropzone.operators.tiles import rasterize_tiles, render_tiles
@@ -64,7 +64,7 @@ GROUP BY 1, 2, 3"""
 
 def point_rows(events: DataFrame) -> DataFrame:
     """``(layer, x, y)`` from events rows; y is null when props is not JSON or k is not a number."""
-    y = F.when(valid_json("props"), F.get_json_object("props", "$.k")).try_cast("double")
+    y = F.when(valid_json_object("props"), F.get_json_object("props", "$.k")).try_cast("double")
     return events.select(F.col("event_type").alias("layer"), F.col("value").alias("x"), y.alias("y")).where(
         F.col("layer").isNotNull() & (F.col("layer") != "")
     )
@@ -94,7 +94,7 @@ STANDIN_CELLS = T.StructType(
 def standin_points(spark: SparkSession, root: str) -> DataFrame:
     """Events read as raw shards with their declared schema and projected to typed points."""
     raw = scan_shards(spark, table_path(root, "events"), schema_of("events"))
-    y = F.when(valid_json("props"), F.get_json_object("props", "$.k")).alias("k")
+    y = F.when(valid_json_object("props"), F.get_json_object("props", "$.k")).alias("k")
     return project_points(raw.select("*", y), "event_type", "value", "k", "event_id")
 
 

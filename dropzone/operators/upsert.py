@@ -6,7 +6,9 @@ a staging folder, and then swapped in with dynamic partition overwrite. Each
 merge may carry a run id; committed ids are kept in the table's ``_runs``
 ledger, so merging a run again is a no-op. A crash at any point can be
 resumed by running the same merge again: a completed staging folder is
-reused, so the swapped-in content is identical.
+reused, so the swapped-in content is identical. A merge removes only a
+staging folder it wrote itself; one reused from an interrupted run is left
+in place.
 
 ``_runs`` and ``_staging`` start with an underscore, so Spark ignores them
 when it reads the table.
@@ -89,7 +91,8 @@ def merge_into(
     run = run_id or uuid.uuid4().hex
     staging = f"{table}/_staging/{run}"
     schema = batch.schema
-    if not fs.committed(spark, staging):
+    made_staging = not fs.committed(spark, staging)
+    if made_staging:
         touched = _touched(batch, partition_by)
         existing = _existing(spark, table, schema, partition_by, touched)
         if combine == "replace":
@@ -110,7 +113,8 @@ def merge_into(
     )
     if run_id is not None:
         spark.createDataFrame([(run_id,)], _LEDGER).coalesce(1).write.mode("append").parquet(f"{table}/_runs")
-    fs.remove_own(spark, staging)
+    if made_staging:
+        fs.remove_own(spark, staging)
     return True
 
 

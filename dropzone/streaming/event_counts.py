@@ -73,7 +73,8 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
     """Fold one micro-batch of raw telemetry into the counts under ``state``."""
     staged = f"{state}/_new/{batch_id}"
     seen_path = f"{state}/seen"
-    if not fs.committed(spark, staged):
+    made_staging = not fs.committed(spark, staged)
+    if made_staging:
         b = batch.select("event_id", "event_type", "event_ts").dropDuplicates(["event_id"])
         b = b.withColumn("event_date", utc_date("event_ts"))
         dates = [r[0] for r in b.select("event_date").distinct().limit(MAX_DATES + 1).collect()]
@@ -111,7 +112,8 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
             old = spark.read.schema(SEEN).parquet(seen_path).where(F.col("event_date").isin(dates))
             ids = ids.join(old.select("event_id"), "event_id", "left_anti")
     ids.write.mode("append").partitionBy("event_date").parquet(seen_path)
-    fs.remove_own(spark, staged)
+    if made_staging:
+        fs.remove_own(spark, staged)
 
 
 def run_event_counts(

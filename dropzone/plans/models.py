@@ -193,16 +193,8 @@ def skill_rating(spark: SparkSession, root: str) -> DataFrame:
 HOT_FACTOR = 2.0  # a cell is hot when it holds at least this many times the map's mean deaths per occupied cell
 
 
-def death_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Death hotspots per map: connected groups of hot grid cells, with centre and size.
-
-    Hot cells (``HOT_FACTOR`` x the map's mean per occupied cell, at least 2
-    deaths) are linked to hot neighbours among their eight surrounding cells
-    and grouped into connected components. Each cluster reports its deaths,
-    cells, the mean position of its deaths, and a name ``<map>-<rank>`` by
-    deaths.
-    """
-    kills = load(spark, root, "kill_events").select("map_code", "victim_x", "victim_y")
+def _hot_cell_clusters(spark: SparkSession, root: str, kills: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Binned kill rows and ``(map_code, cx, cy, cluster)`` for every hot cell."""
     binned = bin_points(kill_points(kills, load(spark, root, "maps")), map_grid())
     cells = count_cells(binned)
     mean = F.avg("n").over(Window.partitionBy("map_code"))
@@ -219,6 +211,10 @@ def death_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
     edges = nb.join(other, ["map_code", "ncx", "ncy"]).select(F.col("id").alias("src"), "dst")
     comp = connected_components(edges, hot.select("id"))
     members = hot.join(comp, "id").select("map_code", "cx", "cy", F.col("component").alias("cluster"))
+    return binned, members
+
+
+def _clusters(binned: DataFrame, members: DataFrame) -> DataFrame:
     pts = binned.join(members, ["map_code", "cx", "cy"])
     c = pts.groupBy("map_code", "cluster").agg(
         F.count(F.lit(1)).alias("deaths"),
@@ -240,10 +236,42 @@ def death_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def death_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Death hotspots per map: connected groups of hot grid cells, with centre and size.
+
+    Hot cells (``HOT_FACTOR`` x the map's mean per occupied cell, at least 2
+    deaths) are linked to hot neighbours among their eight surrounding cells
+    and grouped into connected components. Each cluster reports its deaths,
+    cells, the mean position of its deaths, and a name ``<map>-<rank>`` by
+    deaths. The graph has at most one vertex per grid cell.
+    """
+    kills = load(spark, root, "kill_events").select("map_code", "victim_x", "victim_y")
+    binned, members = _hot_cell_clusters(spark, root, kills)
+    return _clusters(binned, members)
+
+
+def hotspot_death_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every placeable death labelled with the hotspot it fell in (null outside hotspots).
+
+    Replay pages colour deaths by hotspot with it. The cluster table is
+    bounded by the grid, so joining it back to the deaths is a broadcast-size
+    join; each kill row keeps its own identity (match, time, victim).
+    """
+    kills = load(spark, root, "kill_events").select(
+        "match_id", "event_ts", "victim_account", "map_code", "victim_x", "victim_y"
+    )
+    binned, members = _hot_cell_clusters(spark, root, kills)
+    names = _clusters(binned, members).select("map_code", "cluster", "name")
+    labelled = binned.join(members, ["map_code", "cx", "cy"], "left").join(names, ["map_code", "cluster"], "left")
+    return labelled.select(
+        "match_id", "event_ts", "victim_account", "map_code", "cx", "cy", F.col("name").alias("hotspot")
+    )
+
 # Jobs of this module, each a function of (spark, data root).
 JOBS = (
     "placement_model",
     "ban_risk_model",
     "skill_rating",
     "death_hotspot_clusters",
+    "hotspot_death_labels",
 )

@@ -96,3 +96,17 @@ def test_hotspot_clusters_against_brute_force(spark, sf001):
     for r in md.death_hotspot_clusters(spark, sf001).collect():
         got.setdefault(r.map_code, []).append((r.deaths, r.cells))
     assert {m: sorted(v) for m, v in got.items()} == {m: sorted(v) for m, v in want.items()}
+
+
+def test_hotspot_labels_agree_with_clusters(spark, odd):
+    clusters = {(r.map_code, r.name): r.deaths for r in md.death_hotspot_clusters(spark, odd).collect()}
+    labels = md.hotspot_death_labels(spark, odd).collect()
+    from dropzone.plans import heat_maps as hm
+
+    total = sum(r.n for r in hm.kill_heatmap(spark, odd).collect())
+    assert len(labels) == total
+    counted = {}
+    for r in labels:
+        if r.hotspot is not None:
+            counted[(r.map_code, r.hotspot)] = counted.get((r.map_code, r.hotspot), 0) + 1
+    assert counted == clusters

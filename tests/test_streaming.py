@@ -88,3 +88,18 @@ def test_watermarked_counts_divert_late_events(spark, odd, scratch):
     assert counted + late == distinct
     final = ec.read_final_counts(spark, state, 3600)
     assert final.where("final").count() > 0
+
+
+def test_kill_heat_stream_ignores_arrival_order(spark, odd, scratch):
+    kills = spark.read.parquet(os.path.join(odd, "kill_events.parquet"))
+    landing = os.path.join(scratch, "landing")
+    staging = os.path.join(scratch, "staging")
+    os.makedirs(landing)
+    maps = os.path.join(odd, "maps.parquet")
+    table, ckpt = os.path.join(scratch, "cells"), os.path.join(scratch, "ckpt")
+    for wave in ([7, 6, 5], [4], [3, 2, 1, 0]):
+        for s in wave:
+            kills.where(F.col("shard") == s).coalesce(1).write.parquet(os.path.join(staging, f"shard-{s}"))
+            os.rename(os.path.join(staging, f"shard-{s}"), os.path.join(landing, f"shard-{s}"))
+        kc.run_kill_heat_stream(spark, f"{landing}/*", maps, table, ckpt, max_files_per_trigger=3)
+    assert_same(kc.read_cell_table(spark, table), duck(odd), hm.KILL_CELLS_SQL)

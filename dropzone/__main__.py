@@ -13,6 +13,7 @@ from dropzone.jobs import catalogue
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="dropzone", description=__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_root", nargs="?")

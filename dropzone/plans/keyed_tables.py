@@ -58,6 +58,7 @@ def merge_roster_batch(spark: SparkSession, table: str, batch: DataFrame, run_id
 
 
 def read_rosters(spark: SparkSession, table: str) -> DataFrame:
+    """The keyed roster table with the columns of ``match_players`` (bucket dropped)."""
     schema = T.StructType(schema_of("match_players").fields + [T.StructField("bucket", T.IntegerType())])
     return spark.read.schema(schema).parquet(table).select(*schema_of("match_players").names)
 
@@ -132,6 +133,7 @@ def merge_name_observations(spark: SparkSession, table: str, obs: DataFrame, run
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """The name history: one row per account and period, with validity and current flag."""
     return spark.read.schema(HISTORY).parquet(table).select("account_id", "player_name", "valid_from", "valid_to", "is_current")
 
 

@@ -17,6 +17,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its filesystem."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 

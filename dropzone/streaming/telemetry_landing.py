@@ -89,4 +89,5 @@ def run_telemetry_landing(
 
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The landed event table under ``out_dir``, columns in declared order."""
     return spark.read.schema(INGESTED).parquet(f"{out_dir}/events").select(*INGESTED.names)

@@ -48,3 +48,13 @@ def test_heat_laws(spark, sf001):
         assert all(1 <= c.level <= 255 for c in cells)
         ordered = sorted(cells, key=lambda c: c.n)
         assert all(a.level <= b.level for a, b in zip(ordered, ordered[1:]))
+
+
+def test_heat_from_csv_shards(spark, odd, scratch):
+    import os
+
+    shards = os.path.join(scratch, "csv_shards")
+    kills = spark.read.parquet(os.path.join(odd, "kill_events.parquet"))
+    kills.write.option("header", "true").partitionBy("shard").csv(shards)
+    heat = hm.kill_heat_from_shards(spark, shards, os.path.join(odd, "maps.parquet"), fmt="csv")
+    assert_same(heat, duck(odd), hm.KILL_HEATMAP_SQL)

@@ -151,11 +151,15 @@ def daily_active_players_approx(spark: SparkSession, root: str) -> DataFrame:
 
     Sketches merge across tasks, so the cost does not depend on how many
     accounts a group holds. Groups estimated below ``EXACT_BELOW`` are
-    recounted exactly, which keeps small groups exact at little cost.
+    recounted exactly, which keeps small groups exact; the per-group sketch
+    results (one row per day and platform) are cached, and the recount pass
+    runs only when such a group exists.
     """
     a = _activity(spark, root).select(utc_date("started_at").alias("day"), "platform", "account_id")
-    est = a.groupBy("day", "platform").agg(F.approx_count_distinct("account_id", 0.01).alias("est"))
+    est = a.groupBy("day", "platform").agg(F.approx_count_distinct("account_id", 0.01).alias("est")).cache()
     small = est.where(F.col("est") < EXACT_BELOW).select("day", "platform")
+    if small.limit(1).count() == 0:
+        return est.select("day", "platform", F.col("est").cast("long").alias("players"))
     exact = (
         a.join(small, ["day", "platform"], "left_semi")
         .groupBy("day", "platform")

@@ -65,3 +65,11 @@ def test_duration_quantiles_within_rank_error(spark, request, which):
             want = max(1, math.ceil(q * n))
             tol = max(1, int(0.01 * n))
             assert any(abs(i + 1 - want) <= tol for i, x in enumerate(values) if x == v)
+
+
+def test_approx_daily_players_sketch_only_path(spark, sf001, monkeypatch):
+    monkeypatch.setattr(pl, "EXACT_BELOW", 0)
+    exact = {(d, p): n for d, p, n in rows_of_sql(duck(sf001), pl.DAILY_ACTIVE_PLAYERS_APPROX_SQL)}
+    got = {(r.day, r.platform): r.players for r in pl.daily_active_players_approx(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())

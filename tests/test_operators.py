@@ -177,3 +177,23 @@ def test_binning_matches_python(spark, points):
         if c is not None:
             want[i] = c
     assert got == want
+
+
+def test_filter_projection_and_partial_count_share_a_codegen_stage(spark, sf001):
+    import re
+
+    from dropzone.plans.heat_maps import death_cells, load
+
+    cells = death_cells(load(spark, sf001, "kill_events"), load(spark, sf001, "maps"))
+    cells.collect()  # the final adaptive plan, with codegen stages, exists after a run
+    plan = formatted_plan(cells)
+    stage_of = {}
+    for node, stage in re.findall(r"^\(\d+\) (\w+)[^\n]*\[codegen id : (\d+)\]", plan, re.M):
+        stage_of.setdefault(node, set()).add(stage)
+    partial = [
+        m.group(1)
+        for m in re.finditer(r"\(\d+\) HashAggregate \[codegen id : (\d+)\]\nInput[^\n]*\nKeys[^\n]*\nFunctions \[1\]: \[partial_count", plan)
+    ]
+    assert partial, plan
+    assert partial[0] in stage_of.get("Filter", set())
+    assert partial[0] in stage_of.get("Project", set())

@@ -108,10 +108,36 @@ def decode_png(data: bytes) -> tuple[int, int, list[int]]:
 
 
 def render_tiles(raster: DataFrame, size: int = 16) -> DataFrame:
-    """Add a ``png`` column encoding each tile's ``pixels`` (runs on the executors)."""
+    """Add a ``png`` column encoding each tile's ``pixels`` (runs on the executors).
+
+    The encoder is built inside this function, so the code shipped to the
+    Python workers needs only the standard library and pandas, not this
+    package.
+    """
+    palette, trns = heat_palette(), _TRNS
+
+    def chunk(kind: bytes, data: bytes) -> bytes:
+        crc = zlib.crc32(kind + data) & 0xFFFFFFFF
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", crc)
+
+    def encode(pixels) -> bytes:
+        raw = bytearray()
+        for row in range(size):
+            raw.append(0)
+            raw += bytes(int(p) for p in pixels[row * size : (row + 1) * size])
+        return b"".join(
+            (
+                b"\x89PNG\r\n\x1a\n",
+                chunk(b"IHDR", struct.pack(">IIBBBBB", size, size, 8, 3, 0, 0, 0)),
+                chunk(b"PLTE", palette),
+                chunk(b"tRNS", trns),
+                chunk(b"IDAT", zlib.compress(bytes(raw), 6)),
+                chunk(b"IEND", b""),
+            )
+        )
 
     @F.pandas_udf(T.BinaryType())
     def to_png(pixels: pd.Series) -> pd.Series:
-        return pixels.map(lambda p: encode_png(p, size, size))
+        return pixels.map(encode)
 
     return raster.withColumn("png", to_png(F.col("pixels")))

@@ -7,7 +7,6 @@ windows bounded by one match or one account.
 
 from __future__ import annotations
 
-import math
 
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -153,25 +152,6 @@ BASE_RATING = 1500.0
 K_FACTOR = 32.0
 
 
-def _rate_account(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Elo-style update against a field of base strength, one match at a time in time order."""
-    pdf = pdf.sort_values(["started_at", "match_id"])
-    rating, peak = BASE_RATING, BASE_RATING
-    for score in pdf["score"]:
-        expected = 1.0 / (1.0 + math.pow(10.0, (BASE_RATING - rating) / 400.0))
-        rating += K_FACTOR * (float(score) - expected)
-        peak = max(peak, rating)
-    return pd.DataFrame(
-        {
-            "account_id": [pdf["account_id"].iloc[0]],
-            "rating": [rating],
-            "peak_rating": [peak],
-            "matches": [len(pdf)],
-            "last_played": [pdf["started_at"].iloc[-1]],
-        }
-    )
-
-
 def skill_rating(spark: SparkSession, root: str) -> DataFrame:
     """Skill rating per account, updated match by match in time order from placement and kills.
 
@@ -187,7 +167,28 @@ def skill_rating(spark: SparkSession, root: str) -> DataFrame:
     rel = F.when(F.col("teams") > 1, 1 - (F.col("placement") - 1) / (F.col("teams") - 1)).otherwise(F.lit(1.0))
     score = 0.8 * rel + 0.2 * F.least(F.coalesce(F.col("kills"), F.lit(0)) / 5.0, F.lit(1.0))
     r = r.select("account_id", "match_id", "started_at", score.cast("double").alias("score"))
-    return r.groupBy("account_id").applyInPandas(_rate_account, RATING_SCHEMA)
+    base, k = BASE_RATING, K_FACTOR
+
+    # defined here so the workers need only pandas and the standard library
+    def rate_account(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Elo-style update against a field of base strength, one match at a time in time order."""
+        pdf = pdf.sort_values(["started_at", "match_id"])
+        rating, peak = base, base
+        for s in pdf["score"]:
+            expected = 1.0 / (1.0 + 10.0 ** ((base - rating) / 400.0))
+            rating += k * (float(s) - expected)
+            peak = max(peak, rating)
+        return pd.DataFrame(
+            {
+                "account_id": [pdf["account_id"].iloc[0]],
+                "rating": [rating],
+                "peak_rating": [peak],
+                "matches": [len(pdf)],
+                "last_played": [pdf["started_at"].iloc[-1]],
+            }
+        )
+
+    return r.groupBy("account_id").applyInPandas(rate_account, RATING_SCHEMA)
 
 
 HOT_FACTOR = 2.0  # a cell is hot when it holds at least this many times the map's mean deaths per occupied cell

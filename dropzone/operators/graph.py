@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropzone.session import work_root
+from dropzone.session import new_output_dir, work_root
+from dropzone.sources import fs
 
 # PageRank iterations between checkpoints (cached in between).
 PAGERANK_CHECKPOINT_EVERY = 4
@@ -76,37 +77,45 @@ def pagerank(
     return ranks.select("id", F.col("r").alias("score"))
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_iter: int = 200) -> DataFrame:
     """``(id, component)`` with ``component`` = smallest id of the vertex's component.
 
     Undirected: each edge ``(src, dst)`` links both ways. Labels start as the
-    vertex's own id and repeatedly take the smallest label among neighbours,
-    then the label of that label, until no label changes.
+    smallest id among a vertex and its neighbours and repeatedly take the
+    smallest label among neighbours, then the label of that label, until no
+    label changes. Each round is written to the shared working folder and the
+    round before it removed. Raises an error if labels still change after
+    ``max_iter`` rounds.
     """
     spark = edges.sparkSession
-    work_root(spark)
+    folder = new_output_dir(spark, "components")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    ids = both.select(F.col("src").alias("id"))
     if vertices is not None:
-        ids = ids.unionByName(vertices.select("id"))
-    labels = ids.distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_iter):
+        both = both.unionByName(vertices.select(F.col("id").alias("src"), F.col("id").alias("dst")))
+    both = saved(both.distinct(), "edges")
+    labels = saved(both.groupBy("src").agg(F.min("dst").alias("m")).select(
+        F.col("src").alias("id"), F.least("src", "m").alias("label"), F.lit(True).alias("changed")
+    ), "round-0")
+    for i in range(1, max_iter + 1):
         msgs = both.join(labels.select(F.col("id").alias("src"), "label"), "src").groupBy("dst").agg(
             F.min("label").alias("m")
         )
-        step = labels.join(msgs, labels["id"] == msgs["dst"], "left").select(
-            "id", F.least("label", F.coalesce("m", "label")).alias("label"), F.col("label").alias("old")
-        )
         # pointer jumping: a vertex's label is a vertex of the same component,
-        # so taking that vertex's own new label is safe and halves chains
-        jump = step.select(F.col("id").alias("label"), F.col("label").alias("label2"))
-        new = step.join(jump, "label", "left").select(
-            "id", F.least("label", F.coalesce("label2", "label")).alias("label"), "old"
+        # so taking that vertex's own label is safe and halves chains
+        jump = labels.select(F.col("id").alias("m"), F.col("label").alias("further"))
+        step = msgs.join(jump, "m").select(F.col("dst").alias("id"), F.least("m", "further").alias("new"))
+        new = labels.join(step, "id").select(
+            "id", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("changed")
         )
-        new = new.checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+        new = saved(new, f"round-{i}")
+        fs.remove_own(spark, f"{folder}/round-{i - 1}")
+        labels = new
+        if not labels.where("changed").limit(1).count():
+            fs.remove_own(spark, f"{folder}/edges")
+            return labels.select("id", F.col("label").alias("component"))
+    raise RuntimeError(f"components still change after {max_iter} rounds")

@@ -132,8 +132,11 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     landing = working_path(spark, "landed-documents")
     docs.write.parquet(landing)
-    dropped = exact_groups(spark, landing).where("not kept").select(*[F.col(c).alias(f"_dropped_{c}") for c in PLACE])
+    dropped = exact_groups(spark, landing).where("not kept").select(*PLACE)
     dropped = small_side(materialize(dropped, "exact-copies"))
-    landed = spark.read.schema(docs.schema).parquet(landing)
-    same = (F.col("_metadata.file_path") == F.col("_dropped_file")) & (F.col("_metadata.row_index") == F.col("_dropped_row"))
-    return landed.join(dropped, same, "left_anti").select(docs.columns)
+    landed = spark.read.schema(docs.schema).parquet(landing).select(
+        F.struct("*").alias("document"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    return landed.join(dropped, PLACE, "left_anti").select("document.*")

@@ -28,6 +28,7 @@ ROCKSDB = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
     # no disk space set aside ahead of use: each of many partitions has a store of its own
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }

@@ -186,9 +186,12 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     stars = (
         first.join(buckets.where("centre < last"), "band")
         .where("doc_id > centre")
-        .select(F.col("centre").alias("src"), F.col("doc_id").alias("dst"))
-        .distinct()
+        .groupBy("doc_id")
+        .agg(F.min("centre").alias("src"), F.collect_set("centre").alias("centres"))  # a centre for each band at most
     )
+    # a document hangs on its first centre, and so do its other centres, which many documents share
+    ends = F.explode(F.array_append("centres", F.col("doc_id"))).alias("dst")
+    stars = stars.select("src", ends).where("src < dst").distinct()
     families = connected_components(stars).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
     links = _links(docs, signed, families, percent)
     linked = connected_components(links).select(F.col("id").alias("first_id"), F.col("component").alias("component_id"))

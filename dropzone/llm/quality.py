@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropzone.llm.tables import id_fold, materialize
-from dropzone.llm.words import hash_words, string_bytes
+from dropzone.llm.words import hash_words, row_runs, string_bytes
 
 FEATURES = 256
 KERNEL_WIDTH = 3.0
@@ -30,6 +30,7 @@ RIDGE = 1e-3
 ROWS_PER_SUM = 200_000
 BINS = 2_000
 KEEP_SCORE = 0.7
+STATISTICS = 14
 
 _CLASSES = {
     "space": b" \t\n\v\f\r",
@@ -48,9 +49,13 @@ _CLASS_TABLE = np.array([[b in members for members in _CLASSES.values()] for b i
 
 def text_statistics(column: pa.Array) -> np.ndarray:
     """One row of statistics for each text; null counts as empty."""
+    return np.concatenate([np.zeros((0, STATISTICS)), *map(_run_statistics, row_runs(column))])
+
+
+def _run_statistics(column: pa.Array) -> np.ndarray:
     data, rows = string_bytes(column)
     words, offsets = hash_words(column)
-    out = np.zeros((len(column), 14))
+    out = np.zeros((len(column), STATISTICS))
     for i in range(len(column)):
         counts = np.bincount(data[rows[i] : rows[i + 1]], minlength=256) @ _CLASS_TABLE
         space, upper, lower, digit, stop, bang, symbol, bar, line, wide = counts
@@ -228,8 +233,8 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = KEEP_
     if len(model.chance) == 1 and not model.weights.any():
         return docs
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(text_statistics(pa.array(texts, pa.large_string(), from_pandas=True))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_statistics(texts)))
 
     return docs.where(score(F.col("text")) >= least)

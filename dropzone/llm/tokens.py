@@ -18,7 +18,7 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Pieces remembered by one worker; the memory starts afresh beyond this many.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 250_000
 # Characters that the tokenizers' patterns count as white space.
 WHITE_SPACE = r"\x09-\x0d\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 

@@ -8,6 +8,7 @@ Python loop over words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -100,12 +101,27 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.cumsum(counts)
 
 
-def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS):
+def row_runs(column: pa.Array, limit: int = 4 * PIECE_BYTES) -> Iterator[pa.Array]:
+    """Cut a string column into runs of rows of at most ``limit`` bytes, or of one longer row."""
+    _, rows = string_bytes(column)
+    start = 0
+    while start < len(column):
+        stop = max(start + 1, int(np.searchsorted(rows, rows[start] + limit, side="right")) - 1)
+        yield column.slice(start, stop - start)
+        start = stop
+
+
+def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Yield for every row the sorted distinct hashes of its ``size``-word shingles.
 
     A row with fewer words has one shingle, the whole sequence; a row without
     words has none.
     """
+    for run in row_runs(column):
+        yield from _run_sets(run, size)
+
+
+def _run_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     words, offsets = hash_words(column)
     factors = mix64(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     windows = np.empty(0, np.uint64)

@@ -51,8 +51,15 @@ def utc_slot(col: str | Column, seconds: int) -> Column:
 
 
 def valid_json_object(col: str | Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.coalesce(F.json_object_keys(_c(col)).isNotNull(), F.lit(False))
+    """True when the whole text parses as one JSON object.
+
+    The parser stops behind the first value, so the text is checked inside an
+    array and inside an object: whatever follows the value breaks one of them.
+    """
+    text = _c(col)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & closed, F.lit(False))
 
 
 def json_text(col: str | Column, path: str) -> Column:

@@ -74,6 +74,8 @@ def pagerank(
         ranks = new.select("id", "dangling", "r")
         if diff * damping / (1.0 - damping) < bound:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge within {max_iter} iterations")
     return ranks.select("id", F.col("r").alias("score"))
 
 

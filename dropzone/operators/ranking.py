@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropzone.session import new_output_dir
+
 
 def dense_rank_by(df: DataFrame, col: str, ascending: bool = True, out: str = "rank", parts: int | None = None) -> DataFrame:
     """Add ``out`` = dense rank of ``col`` (equal values share a rank, no gaps)."""
@@ -18,6 +20,10 @@ def dense_rank_by(df: DataFrame, col: str, ascending: bool = True, out: str = "r
     values = df.select(col).distinct()
     n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = values.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    # written once: ranks and offsets must see the same partitions
+    path = new_output_dir(df.sparkSession, "dense-rank")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(

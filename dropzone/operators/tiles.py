@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,11 +40,17 @@ def rasterize_tiles(heat: DataFrame, keys: Sequence[str] = ("map_code",), size:
             F.col("level").cast("int").alias("level"),
         ).alias("px"),
     )
-    tiles = per_cell.groupBy(*keys, "tx", "ty").agg(F.map_from_entries(F.collect_list("px")).alias("m"))
-    pixels = F.transform(
-        F.sequence(F.lit(0), F.lit(size * size - 1)),
-        lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0)),
-    )
+    tiles = per_cell.groupBy(*keys, "tx", "ty").agg(F.sort_array(F.collect_list("px")).alias("px"))
+    # one pass over the occupied cells in order: the zeros before each, then its level
+    px, zero = F.col("px"), F.lit(0)
+
+    def run(k: Column) -> Column:
+        before = F.when(k > 0, F.get(px, k - 1)["i"]).otherwise(F.lit(-1))
+        return F.array_append(F.array_repeat(zero, F.get(px, k)["i"] - before - 1), F.get(px, k)["level"])
+
+    runs = F.transform(F.sequence(zero, F.size(px) - 1), run)
+    rest = F.array_repeat(zero, F.lit(size * size - 1) - F.get(px, F.size(px) - 1)["i"])
+    pixels = F.concat(F.flatten(runs), rest)
     return tiles.select(*keys, "tx", "ty", pixels.alias("pixels"))
 
 

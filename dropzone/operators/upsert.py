@@ -25,8 +25,6 @@ from pyspark.sql import types as T
 
 from dropzone.sources import fs
 
-# Upper bound on distinct partition values one batch may touch.
-MAX_TOUCHED_PARTITIONS = 10_000
 _LEDGER = T.StructType([T.StructField("run_id", T.StringType(), False)])
 
 
@@ -42,25 +40,39 @@ def _already_merged(spark: SparkSession, table: str, run_id: str) -> bool:
     return merged_runs(spark, table).where(F.col("run_id") == run_id).limit(1).count() > 0
 
 
-def _touched(batch: DataFrame, partition_by: Sequence[str]) -> list[tuple]:
-    values = batch.select(*partition_by).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(values) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("batch touches too many partitions; merge it in smaller batches")
-    return [tuple(r) for r in values]
+def touched_partitions(
+    spark: SparkSession, table: str, schema: T.StructType, batch: DataFrame, partition_by: Sequence[str]
+) -> DataFrame | None:
+    """Rows of ``table`` in the partitions that hold rows of ``batch``; None if there are none.
 
-
-def _existing(spark: SparkSession, table: str, schema: T.StructType, partition_by, touched) -> DataFrame | None:
-    if not fs.exists(spark, table) or not touched:
+    Lists of values per partition column prune the scan, whatever their
+    number; with several columns a join keeps only the combinations that occur.
+    """
+    if not fs.exists(spark, table):
         return None
-    df = spark.read.schema(schema).parquet(table)
-    cond = None
-    for values in touched:
-        term = None
-        for col, v in zip(partition_by, values):
-            t = F.col(col).isNull() if v is None else F.col(col) == F.lit(v)
-            term = t if term is None else term & t
-        cond = term if cond is None else cond | term
-    return df.where(cond).select(*schema.names)
+    values = batch.select(*partition_by).distinct()
+    rows = values.collect()  # one row for each partition written
+    if not rows:
+        return None
+    stored = spark.read.schema(schema).parquet(table).select(*schema.names)
+    for i, name in enumerate(partition_by):
+        own = {row[i] for row in rows}
+        found = F.col(name).isin([v for v in own if v is not None])
+        stored = stored.where(found | F.col(name).isNull() if None in own else found)
+    if len(partition_by) > 1:
+        wanted = spark.createDataFrame(rows, values.schema).select([F.col(c).alias(f"_{c}") for c in partition_by])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by]
+        stored = stored.join(wanted, same, "left_semi")
+    return stored
+
+
+def query_run_id(spark: SparkSession, batch_id: int) -> str:
+    """Run id of a streaming query's micro-batch.
+
+    Holds the query's own id, so a query with a new checkpoint, whose batches
+    count from 0 again, is not taken for one that was merged before.
+    """
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-batch-{batch_id}"
 
 
 def merge_into(
@@ -93,8 +105,7 @@ def merge_into(
     schema = batch.schema
     made_staging = not fs.committed(spark, staging)
     if made_staging:
-        touched = _touched(batch, partition_by)
-        existing = _existing(spark, table, schema, partition_by, touched)
+        existing = touched_partitions(spark, table, schema, batch, partition_by)
         if combine == "replace":
             fresh = batch.dropDuplicates(list(keys)) if dedupe else batch
             merged = fresh if existing is None else existing.join(fresh, list(keys), "left_anti").unionByName(fresh)

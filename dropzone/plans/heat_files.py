@@ -8,6 +8,7 @@ grid merge by adding counts per cell.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from dropzone.operators.upsert import merge_into, read_merged
 from dropzone.plans import heat_maps as hm
 from dropzone.plans.common import load
 from dropzone.session import new_output_dir
+from dropzone.sources import fs
 from dropzone.sources.results import read_results, write_results
 from dropzone.sources.schemas import CELLS, schema_of
 from dropzone.sources.tables import scan_shards, select_shards, table_path
@@ -176,20 +178,33 @@ def daily_kill_heat(
     """Death heat per map and UTC day, saved partitioned by map and day.
 
     ``days`` (ISO dates) limits the run to those days; rerunning for a day
-    replaces only that day's partitions (dynamic partition overwrite).
+    replaces only that day's partitions. A map without deaths left on such a
+    day has its partition overwritten with no rows.
     """
     kills = load(spark, root, "kill_events").select("match_id", "map_code", "victim_x", "victim_y", "event_ts")
     if days is not None:
-        wanted = [F.to_date(F.lit(d)) for d in days]
-        kills = kills.where(hm.utc_date("event_ts").isin(wanted))
+        days = sorted({date.fromisoformat(str(d)) for d in days})
+        if not days:
+            raise ValueError("days is empty")
+        start, end = ((d - date(1970, 1, 1)).days * 86_400 for d in (days[0], days[-1] + timedelta(days=1)))
+        in_range = (F.col("event_ts") >= F.timestamp_seconds(F.lit(start))) & (F.col("event_ts") < F.timestamp_seconds(F.lit(end)))
+        kills = kills.where(in_range & hm.utc_date("event_ts").isin(days))
     heat = hm.daily_death_heat(kills, load(spark, root, "maps"))
     out = out_dir or new_output_dir(spark, "daily_kill_heat")
+    emptied = []
+    if days is not None and fs.exists(spark, out):
+        heat = heat.persist()
+        before = read_results(spark, out, DAILY_HEAT).where(F.col("day").isin(days)).select("map_code", "day").distinct()
+        emptied = before.join(heat, ["map_code", "day"], "left_anti").collect()  # at most each map and day
     (
         heat.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("map_code", "day")
         .parquet(out)
     )
+    for map_code, day in emptied:
+        rows = heat.drop("map_code", "day").limit(0)
+        rows.write.mode("overwrite").parquet(f"{out}/map_code={map_code}/day={day}")
     return read_results(spark, out, DAILY_HEAT)
 
 

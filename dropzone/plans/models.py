@@ -60,11 +60,11 @@ def placement_rows(spark: SparkSession, root: str) -> DataFrame:
         rel += [f"{c}_rank", f"{c}_share"]
     r = r.withColumn("survived_frac", F.col("time_survived") / F.greatest(F.col("duration_s"), F.lit(1)))
     r = r.withColumn("holdout", F.col("match_id").endswith("0"))
-    features = _STATS + ["player_count", "team_size", "duration_s", "teams", "survived_frac"] + rel
+    features = _STATS + ["player_count", "team_size", "duration_s", "survived_frac"] + rel
     return r.select("match_id", "account_id", "p", "holdout", *[F.col(c).cast("double").alias(c) for c in features])
 
 
-PLACEMENT_FEATURES = _STATS + ["player_count", "team_size", "duration_s", "teams", "survived_frac"] + [
+PLACEMENT_FEATURES = _STATS + ["player_count", "team_size", "duration_s", "survived_frac"] + [
     f"{c}_{k}" for c in ("time_survived", "kills", "damage_dealt", "walk_distance") for k in ("rank", "share")
 ]
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dropzone.functions.columns import norm_code
 from dropzone.functions.grid import in_extent
@@ -92,8 +93,10 @@ def kill_validation(spark: SparkSession, root: str, out_dir: str | None = None)
     bad.write.mode("overwrite").partitionBy("shard").parquet(f"{out}/quarantine")
     clean.write.mode("overwrite").partitionBy("shard").parquet(f"{out}/clean")
     c.unpersist()
-    q = spark.read.parquet(f"{out}/quarantine").groupBy("shard", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    ok = spark.read.parquet(f"{out}/clean").groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
+    # declared schemas: a table without rows has no file to infer one from
+    raw = schema_of("kill_events")
+    q = spark.read.schema(T.StructType([*raw.fields, T.StructField("reason", T.StringType())])).parquet(f"{out}/quarantine").groupBy("shard", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    ok = spark.read.schema(raw).parquet(f"{out}/clean").groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
     ok = ok.select("shard", F.lit("ok").alias("reason"), "rows")
     return q.unionByName(ok).select(F.col("shard").cast("int"), "reason", "rows")
 
@@ -126,7 +129,7 @@ def roster_validation(spark: SparkSession, root: str, out_dir: str | None = None
     c.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     c.where(F.col("reason").isNull()).select(*raw_cols).write.mode("overwrite").parquet(f"{out}/clean")
     c.unpersist()
-    q = spark.read.parquet(f"{out}/quarantine")
+    q = spark.read.schema(T.StructType([*schema_of("match_players").fields, T.StructField("reason", T.StringType())])).parquet(f"{out}/quarantine")
     return q.groupBy("match_id", "account_id", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone.functions.columns import utc_date, utc_slot
-from dropzone.operators.upsert import merge_into
+from dropzone.operators.upsert import merge_into, query_run_id, touched_partitions
 from dropzone.sources import fs
 from dropzone.sources.schemas import schema_of
 
 WINDOW_S = 300
-# Upper bound on distinct event dates in one micro-batch (ids are pruned by date).
-MAX_DATES = 10_000
 
 COUNTS = T.StructType(
     [
@@ -71,17 +69,15 @@ def _watermark_us(spark: SparkSession, state: str, lateness_s: int) -> int | Non
 
 def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str, lateness_s: int | None = None) -> None:
     """Fold one micro-batch of raw telemetry into the counts under ``state``."""
-    staged = f"{state}/_new/{batch_id}"
+    run_id = query_run_id(spark, batch_id)
+    staged = f"{state}/_new/{run_id}"
     seen_path = f"{state}/seen"
     made_staging = not fs.committed(spark, staged)
     if made_staging:
         b = batch.select("event_id", "event_type", "event_ts").dropDuplicates(["event_id"])
         b = b.withColumn("event_date", utc_date("event_ts"))
-        dates = [r[0] for r in b.select("event_date").distinct().limit(MAX_DATES + 1).collect()]
-        if len(dates) > MAX_DATES:
-            raise ValueError("a batch spans too many event dates; lower maxFilesPerTrigger")
-        if fs.exists(spark, seen_path) and dates:
-            seen = spark.read.schema(SEEN).parquet(seen_path).where(F.col("event_date").isin(dates))
+        seen = touched_partitions(spark, seen_path, SEEN, b, ["event_date"])
+        if seen is not None:
             b = b.join(seen.select("event_id"), "event_id", "left_anti")
         mark = _watermark_us(spark, state, lateness_s) if lateness_s is not None else None
         window_end_us = F.unix_micros(utc_slot("event_ts", WINDOW_S)) + F.lit(WINDOW_S * 1_000_000)
@@ -94,7 +90,7 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
         F.count(F.lit(1)).alias("events")
     )
     counts = counts.withColumn("window_date", utc_date("window_start")).select(*COUNTS.names)
-    merge_into(spark, f"{state}/counts", counts, ["window_start", "event_type"], ["window_date"], "add", f"batch-{batch_id}")
+    merge_into(spark, f"{state}/counts", counts, ["window_start", "event_type"], ["window_date"], "add", run_id)
     if lateness_s is not None:
         late_path = f"{state}/late"
         late_rows = new.where(F.col("late")).select("event_id", "event_type", "event_ts", "event_date")
@@ -106,11 +102,9 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
             spark.createDataFrame([(batch_id, int(top))], MARKS).write.mode("append").parquet(f"{state}/marks")
 
     ids = new.select("event_id", "event_date")
-    if fs.exists(spark, seen_path):
-        dates = [r[0] for r in ids.select("event_date").distinct().limit(MAX_DATES + 1).collect()]
-        if dates:
-            old = spark.read.schema(SEEN).parquet(seen_path).where(F.col("event_date").isin(dates))
-            ids = ids.join(old.select("event_id"), "event_id", "left_anti")
+    old = touched_partitions(spark, seen_path, SEEN, ids, ["event_date"])
+    if old is not None:
+        ids = ids.join(old.select("event_id"), "event_id", "left_anti")
     ids.write.mode("append").partitionBy("event_date").parquet(seen_path)
     if made_staging:
         fs.remove_own(spark, staged)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropzone.operators.heat import bin_points, map_grid
-from dropzone.operators.upsert import merge_into, read_merged
+from dropzone.operators.upsert import merge_into, read_merged, query_run_id
 from dropzone.plans.heat_maps import kill_points
 from dropzone.sources.schemas import CELLS, schema_of
 
@@ -48,7 +48,7 @@ def run_kill_heat_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*CELLS.names).persist()
-        merge_into(spark, table, batch, ["map_code", "cx", "cy"], ["map_code"], "replace", f"batch-{batch_id}")
+        merge_into(spark, table, batch, ["map_code", "cx", "cy"], ["map_code"], "replace", query_run_id(spark, batch_id))
         batch.unpersist()
 
     query = (

@@ -14,13 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dropzone.operators.upsert import touched_partitions
 from dropzone.plans.telemetry import INGESTED, typed_events
-from dropzone.sources import fs
 from dropzone.sources.schemas import schema_of
 
-# Upper bound on (event date, event type) partitions one micro-batch may touch.
-MAX_TOUCHED = 10_000
-
 STREAM_QUARANTINE = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -31,41 +28,23 @@ STREAM_QUARANTINE = T.StructType(
 )
 
 
-def _existing(spark: SparkSession, path: str, schema: T.StructType, touched: DataFrame, cols: list[str]) -> DataFrame | None:
-    if not fs.exists(spark, path):
-        return None
-    values = [tuple(r) for r in touched.limit(MAX_TOUCHED + 1).collect()]
-    if len(values) > MAX_TOUCHED:
-        raise ValueError("a batch touches too many partitions; lower maxFilesPerTrigger")
-    if not values:
-        return None
-    cond = None
-    for v in values:
-        term = None
-        for c, x in zip(cols, v):
-            t = F.col(c) == F.lit(x)
-            term = t if term is None else term & t
-        cond = term if cond is None else cond | term
-    return spark.read.schema(schema).parquet(path).where(cond).select("event_id")
-
-
 def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
     """Append the not yet landed events of one batch to ``events`` and ``quarantine``."""
     typed = typed_events(batch.dropDuplicates(["event_id"])).persist()
     events_path, quarantine_path = f"{out_dir}/events", f"{out_dir}/quarantine"
 
     good = typed.where(F.col("_valid")).select(*INGESTED.names)
-    seen = _existing(spark, events_path, INGESTED, good.select("event_date", "event_type").distinct(), ["event_date", "event_type"])
+    seen = touched_partitions(spark, events_path, INGESTED, good, ["event_date", "event_type"])
     if seen is not None:
-        good = good.join(seen, "event_id", "left_anti")
+        good = good.join(seen.select("event_id"), "event_id", "left_anti")
     good.write.mode("append").partitionBy("event_date", "event_type").parquet(events_path)
 
     bad = typed.where(~F.col("_valid")).select(
         "event_id", "payload", F.lit("payload_not_json_object").alias("reason"), "event_date"
     )
-    seen_bad = _existing(spark, quarantine_path, STREAM_QUARANTINE, bad.select("event_date").distinct(), ["event_date"])
+    seen_bad = touched_partitions(spark, quarantine_path, STREAM_QUARANTINE, bad, ["event_date"])
     if seen_bad is not None:
-        bad = bad.join(seen_bad, "event_id", "left_anti")
+        bad = bad.join(seen_bad.select("event_id"), "event_id", "left_anti")
     bad.write.mode("append").partitionBy("event_date").parquet(quarantine_path)
     typed.unpersist()
 

@@ -3,7 +3,7 @@
 Each iteration is one join of the edge table with the current vertex values
 and one aggregation per target vertex (partial aggregation first, so a
 vertex with a huge in-degree does not skew a task). The new vertex values
-are checkpointed to the session's shared checkpoint folder (PageRank: every
+are written to the session's shared checkpoint folder (PageRank: every
 few iterations, cached in between; components: every iteration), so plans
 stay small and a lost executor costs at most a few iterations. Only scalars
 (the convergence measure) reach the driver.

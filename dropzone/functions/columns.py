@@ -74,7 +74,7 @@ def json_double(col: str | Column, path: str) -> Column:
 
 def json_int(col: str | Column, path: str) -> Column:
     """Integer at a JSON path (fractions truncated), null when not numeric."""
-    return json_double(col, path).cast("long").cast("int")
+    return json_double(col, path).try_cast("long").try_cast("int")
 
 
 def distance_m(x1: str | Column, y1: str | Column, x2: str | Column, y2: str | Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropzone.plans import graphs, heat_files, heat_maps, keyed_tables, kills, matches, models, players, quality, standin, telemetry
+from dropzone.plans import graphs, heat_files, heat_maps, keyed_tables, kills, match_play, matches, models, players, quality, standin, telemetry
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def catalogue() -> dict[str, Job]:
     """Every batch job of the library by name."""
     out: dict[str, Job] = {}
-    for module in (heat_maps, heat_files, standin, kills, matches, players, telemetry, quality, keyed_tables, graphs, models):
+    for module in (heat_maps, heat_files, standin, kills, matches, match_play, players, telemetry, quality, keyed_tables, graphs, models):
         for name in getattr(module, "JOBS", ()):
             out[name] = getattr(module, name)
     return out

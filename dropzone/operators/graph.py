@@ -3,80 +3,89 @@
 Each iteration is one join of the edge table with the current vertex values
 and one aggregation per target vertex (partial aggregation first, so a
 vertex with a huge in-degree does not skew a task). The new vertex values
-are written to the session's shared checkpoint folder (PageRank: every
-few iterations, cached in between; components: every iteration), so plans
-stay small and a lost executor costs at most a few iterations. Only scalars
-(the convergence measure) reach the driver.
+are written to the session's shared working folder and the iteration before
+is removed, so plans stay small and a lost executor costs one iteration.
+Only scalars (the convergence measure) reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropzone.session import new_output_dir, work_root
+from dropzone.session import new_output_dir
 from dropzone.sources import fs
 
-# PageRank iterations between checkpoints (cached in between).
-PAGERANK_CHECKPOINT_EVERY = 4
+
+def _saver(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Function that writes a table under ``folder`` and reads it back."""
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    return saved
+
 
 def pagerank(
     edges: DataFrame,
     vertices: DataFrame,
     damping: float = 0.85,
-    rel_tol: float = 1e-5,
+    rel_tol: float = 5e-5,
     max_iter: int = 500,
 ) -> DataFrame:
     """PageRank scores ``(id, score)`` of a weighted directed graph; scores sum to 1.
 
     ``edges`` has ``src``, ``dst``, ``w``; ``vertices`` has ``id``. Rank of a
-    vertex without out-edges is spread evenly over all vertices. Iteration
-    stops once the remaining error bound is below ``rel_tol`` times the
-    smallest possible score ``(1 - damping) / N``.
+    vertex without out-edges is spread evenly over all vertices. Each score is
+    within ``rel_tol`` of its exact value, relative to that value: a step that
+    changes no vertex by more than ``rel_tol * (1 - damping) / N`` proves it,
+    since the exact scores are the same linear function of ``(1 - damping) / N``
+    as the remaining error is of the last change. Each step also subtracts the
+    part of its change that the step before predicts (Anderson acceleration of
+    depth one), which halves the number of steps. Raises an error if
+    ``max_iter`` steps do not suffice.
     """
     spark = edges.sparkSession
-    work_root(spark)
-    v = vertices.select("id").distinct()
-    n = v.count()
-    if n == 0:
-        return v.withColumn("score", F.lit(None).cast("double"))
+    folder = new_output_dir(spark, "ranks")
+    saved = _saver(spark, folder)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
-    trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
-    ranks = (
-        v.join(has_out, "id", "left")
-        .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("r"))
-        .checkpoint()
+    trans = saved(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")), "edges")
+    has_out = trans.select(F.col("src").alias("id")).distinct().withColumn("dangling", F.lit(False))
+    v = saved(
+        vertices.select("id").distinct().join(has_out, "id", "left").select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")),
+        "vertices",
     )
-    dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).collect()[0][0]
-    bound = rel_tol * (1.0 - damping) / n * (1.0 - damping) / damping
+    n, dangling = v.agg(F.count(F.lit(1)), F.count_if("dangling")).collect()[0]
+    if n == 0:
+        return v.select("id", F.lit(None).cast("double").alias("score"))
     base = (1.0 - damping) / n
-    cached = None
+    # r: input of the step, y: its output
+    ranks = v.select("id", "dangling", F.lit(1.0 / n).alias("r"), F.lit(None).cast("double").alias("y0"), F.lit(None).cast("double").alias("d0"))
+    mass, mass0 = dangling / n, 0.0
+    change = F.col("y") - F.col("r")
+    turn = change - F.col("d0")
     for i in range(1, max_iter + 1):
-        contrib = trans.join(ranks.select(F.col("id").alias("src"), "r"), "src").groupBy("dst").agg(
+        passed = trans.join(ranks.select(F.col("id").alias("src"), "r"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("r")).alias("c")
         )
-        new = ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
-            "id",
-            "dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("r"),
-            F.col("r").alias("old"),
-        )
-        # the plan doubles each iteration (ranks feed both sides), so cut it
-        # with a checkpoint every few iterations and cache in between
-        new = new.checkpoint() if i % PAGERANK_CHECKPOINT_EVERY == 0 else new.persist()
-        diff, dangling_mass = new.agg(
-            F.sum(F.abs(F.col("r") - F.col("old"))), F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0))
+        y = F.lit(base + damping * mass / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
+        step = saved(ranks.join(passed, F.col("id") == F.col("dst"), "left").select("id", "dangling", "r", "y0", "d0", y.alias("y")), f"step-{i}")
+        largest, along, length, mass_y = step.agg(
+            F.max(F.abs(change)), F.sum(change * turn), F.sum(turn * turn), F.sum(F.when(F.col("dangling"), F.col("y")).otherwise(0.0))
         ).collect()[0]
-        if cached is not None:
-            cached.unpersist()
-        cached = new if new.is_cached else None
-        ranks = new.select("id", "dangling", "r")
-        if diff * damping / (1.0 - damping) < bound:
-            break
-    else:
-        raise RuntimeError(f"ranks did not converge within {max_iter} iterations")
-    return ranks.select("id", F.col("r").alias("score"))
+        if i > 1:
+            fs.remove_own(spark, f"{folder}/step-{i - 1}")
+        if largest <= rel_tol * base:
+            fs.remove_own(spark, f"{folder}/edges")
+            return step.select("id", F.col("y").alias("score"))
+        back = along / length if length else 0.0
+        following = F.col("y") - F.lit(back) * (F.col("y") - F.coalesce("y0", "y"))
+        ranks = step.select("id", "dangling", following.alias("r"), F.col("y").alias("y0"), change.alias("d0"))
+        mass, mass0 = mass_y - back * (mass_y - mass0), mass_y
+    raise RuntimeError(f"ranks did not converge within {max_iter} iterations")
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_iter: int = 200) -> DataFrame:
@@ -91,11 +100,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     """
     spark = edges.sparkSession
     folder = new_output_dir(spark, "components")
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
+    saved = _saver(spark, folder)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     if vertices is not None:
         both = both.unionByName(vertices.select(F.col("id").alias("src"), F.col("id").alias("dst")))

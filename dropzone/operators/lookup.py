@@ -2,8 +2,9 @@
 
 Raw codes arrive in mixed case and padded with blanks; they are matched to
 the dimension tables on a trimmed, upper-case key and reported in the
-dimension's own spelling. Dimension tables are broadcast only after a bounded
-check of their row count; a larger table falls back to a shuffled join.
+dimension's own spelling. Spark broadcasts a dimension table while its files
+are below ``spark.sql.autoBroadcastJoinThreshold``; a larger one falls back to
+a shuffled join.
 """
 
 from __future__ import annotations
@@ -13,48 +14,23 @@ from pyspark.sql import functions as F
 
 from dropzone.functions.columns import norm_code
 
-# Row bound under which a dimension table is broadcast to every executor.
-BROADCAST_MAX_ROWS = 100_000
-
-
-# Outcome of earlier size checks, per session and set of input files.
-_CHECKED: dict[tuple, bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap however
-    large the table turns out to be. Its outcome is remembered for the same
-    session and input files; it only chooses the join strategy, so a stale
-    answer can cost speed but never changes a result.
-    """
-    key = (id(df.sparkSession), tuple(sorted(df.inputFiles())), df.schema.simpleString(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[key] = small
-    return F.broadcast(df) if small else df
-
 
 def map_dim(maps: DataFrame) -> DataFrame:
     """``(map_key, map_code, extent_cm)`` with one row per upper-case key."""
-    dim = maps.select(
+    return maps.select(
         norm_code("map_code").alias("map_key"),
         F.col("map_code").alias("dim_map_code"),
         F.col("extent_cm").cast("double").alias("extent_cm"),
     ).dropDuplicates(["map_key"])
-    return bounded_broadcast(dim)
 
 
 def causer_dim(causers: DataFrame) -> DataFrame:
     """``(causer_key, causer_code, category)`` with one row per upper-case key."""
-    dim = causers.select(
+    return causers.select(
         norm_code("causer_code").alias("causer_key"),
         F.col("causer_code").alias("dim_causer_code"),
         F.col("category").alias("dim_category"),
     ).dropDuplicates(["causer_key"])
-    return bounded_broadcast(dim)
 
 
 def attach_map(df: DataFrame, maps: DataFrame, raw_col: str = "map_code", how: str = "inner") -> DataFrame:

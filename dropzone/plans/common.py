@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from dropzone.operators.lookup import attach_map
 from dropzone.sources.tables import read_table
 
+# Join keys over which the rows of one match are dealt.
+MATCH_SLICES = 16
 
 
 def ordinary():
@@ -60,9 +62,25 @@ def telemetry_events(spark: SparkSession, root: str, types: Iterable[str], cols:
     return tel.dropDuplicates(["event_id"])
 
 
-def telemetry_points(spark: SparkSession, root: str, event_type: str, extra: list | None = None) -> DataFrame:
+def join_match_slices(events: DataFrame, matches: DataFrame, row_key: str) -> DataFrame:
+    """``events`` with the columns of their match, the rows of one match dealt over several join keys.
+
+    A lobby that runs for weeks holds a large share of all events; joined on
+    ``match_id`` alone it would land in one task. ``matches`` has one short
+    row per match, so repeating it for each slice costs little.
+    """
+    dealt = events.withColumn("_slice", F.pmod(F.hash(row_key), F.lit(MATCH_SLICES)))
+    slices = F.explode(F.sequence(F.lit(0), F.lit(MATCH_SLICES - 1)))
+    return dealt.join(matches.withColumn("_slice", slices), ["match_id", "_slice"]).drop("_slice")
+
+
+def telemetry_points(
+    spark: SparkSession, root: str, event_type: str, extra: list | None = None, matches: DataFrame | None = None
+) -> DataFrame:
     """Events of one type with ``x``, ``y`` and the map of their match; copies of an event are kept.
 
+    ``matches`` narrows the matches and may carry more columns; it defaults to all matches with a known map.
+
     Callers count ``event_id`` distinctly, which removes the copies in the
     same aggregation that counts the cells.
     """
@@ -75,4 +93,4 @@ def telemetry_points(spark: SparkSession, root: str, event_type: str, extra: lis
         F.col("location.y").alias("y"),
         *(extra or []),
     )
-    return tel.join(match_maps(spark, root), "match_id")
+    return join_match_slices(tel, match_maps(spark, root) if matches is None else matches, "event_id")

@@ -293,35 +293,31 @@ def daily_death_heat(kills: DataFrame, maps: DataFrame) -> DataFrame:
 
 
 def match_death_heat(spark: SparkSession, root: str) -> DataFrame:
-    """Deaths of each ordinary match binned on its map grid, for replay pages."""
-    kills = _kills(spark, root, *_DEATH_COLS)
+    """Deaths of each ordinary match binned on its map grid, for replay pages.
+
+    Deaths are counted before the matches are narrowed, so a lobby with a
+    large share of all deaths reaches the join as one row per cell.
+    """
     ordinary_ids = load(spark, root, "matches").where(ordinary()).select("match_id")
-    kills = kills.join(ordinary_ids, "match_id", "left_semi")
-    cells = death_cells(kills, load(spark, root, "maps"), ["match_id"])
-    return cells.select("match_id", "map_code", "cx", "cy", "n")
+    cells = death_cells(_kills(spark, root, *_DEATH_COLS), load(spark, root, "maps"), ["match_id"])
+    return cells.join(ordinary_ids, "match_id", "left_semi").select("match_id", "map_code", "cx", "cy", "n")
 
 
 def kill_heat_week_change(spark: SparkSession, root: str) -> DataFrame:
     """Week-over-week change of deaths per map cell.
 
-    Each week's counts are paired with the same cell one week later by
-    shifting a copy of the counts forward seven days and summing both sides
-    per key: one aggregation, no self-join. Shifted rows past the last week
-    with data are dropped.
+    Each cell's count is sent to its own week and, as the earlier count, to
+    the week after; one aggregation sums both per key, without a self-join.
+    Rows past the last week with data are dropped.
     """
     kills = _kills(spark, root, *_DEATH_COLS, "event_ts").withColumn("week", utc_monday("event_ts"))
     cells = death_cells(kills, load(spark, root, "maps"), ["week"])
-    cur = cells.select("map_code", "week", "cx", "cy", "n", F.lit(0).cast("long").alias("p"))
-    nxt = cells.select(
-        "map_code",
-        F.date_add("week", 7).alias("week"),
-        "cx",
-        "cy",
-        F.lit(0).cast("long").alias("n"),
-        F.col("n").alias("p"),
-    )
+    none = F.lit(0).cast("long")
+    own = F.struct("week", "n", none.alias("p"))
+    following = F.struct(F.date_add("week", 7).alias("week"), none.alias("n"), F.col("n").alias("p"))
+    weeks = cells.select("map_code", "cx", "cy", F.inline(F.array(own, following)))
     last = cells.agg(F.max("week").alias("last_week"))  # one row, so broadcasting it is safe
-    both = cur.unionByName(nxt).join(F.broadcast(last), F.col("week") <= F.col("last_week"))
+    both = weeks.join(F.broadcast(last), F.col("week") <= F.col("last_week"))
     out = both.groupBy("map_code", "week", "cx", "cy").agg(F.sum("n").alias("n"), F.sum("p").alias("prev_n"))
     return out.select(
         "map_code", "week", "cx", "cy", "n", "prev_n", (F.col("n") - F.col("prev_n")).alias("change")
@@ -444,9 +440,8 @@ def hot_drop_zones(spark: SparkSession, root: str) -> DataFrame:
 
 def position_heat_by_phase(spark: SparkSession, root: str) -> DataFrame:
     """Player presence per map and match phase (early < 5 min <= mid < 20 min <= late)."""
-    pts = telemetry_points(spark, root, "LogPlayerPosition")
-    starts = load(spark, root, "matches").where(ordinary()).select("match_id", "started_at")
-    pts = pts.join(starts, "match_id")
+    matches = load(spark, root, "matches").where(ordinary()).select("match_id", "map_code", "started_at")
+    pts = telemetry_points(spark, root, "LogPlayerPosition", matches=attach_map(matches, load(spark, root, "maps")))
     e_us = F.unix_micros("event_ts") - F.unix_micros("started_at")
     phase = F.when(e_us < 300_000_000, "early").when(e_us < 1_200_000_000, "mid").otherwise("late")
     cells = count_cells(bin_points(pts.withColumn("phase", phase), map_grid()), ["map_code", "phase"], "event_id")

@@ -199,7 +199,8 @@ def headshot_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def teamkills(spark: SparkSession, root: str) -> DataFrame:
     """Kills where killer and victim were on the same team of that match."""
-    k = _player_kills(spark, root).select("match_id", "event_ts", "killer_account", "victim_account")
+    k = load(spark, root, "kill_events").where("killer_account <> victim_account")
+    k = k.select("match_id", "event_ts", "killer_account", "victim_account")
     teams = distinct_rosters(load(spark, root, "match_players")).select("match_id", "account_id", "team_id")
     killer = teams.withColumnRenamed("account_id", "killer_account").withColumnRenamed("team_id", "kt")
     victim = teams.withColumnRenamed("account_id", "victim_account").withColumnRenamed("team_id", "vt")
@@ -291,8 +292,10 @@ def kill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     ids = load(spark, root, "matches").where(ordinary()).select("match_id")
     roster = distinct_rosters(load(spark, root, "match_players")).join(ids, "match_id", "left_semi")
     roster = roster.select("match_id", "account_id", F.col("kills").alias("roster_kills"))
-    k = _distinct_kills(spark, root).where(F.col("killer_account").isNotNull()).join(ids, "match_id", "left_semi")
+    k = _distinct_kills(spark, root).where(F.col("killer_account").isNotNull())
+    # counted before the matches are narrowed: a lobby with many kills joins as one row per player
     events = k.groupBy("match_id", F.col("killer_account").alias("account_id")).agg(F.count(F.lit(1)).alias("n"))
+    events = events.join(ids, "match_id", "left_semi")
     j = roster.join(events, ["match_id", "account_id"], "full_outer")
     ev = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return j.where(F.col("roster_kills").isNull() | (F.col("roster_kills") != ev)).select(

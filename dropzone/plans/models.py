@@ -7,19 +7,16 @@ windows bounded by one match or one account.
 
 from __future__ import annotations
 
-
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dropzone.functions.columns import distance_m, finite
 from dropzone.operators.graph import connected_components
-from dropzone.operators.heat import bin_points, count_cells, map_grid
+from dropzone.operators.heat import bin_points, map_grid
 from dropzone.plans.common import distinct_rosters, distinct_rows, load, ordinary
 from dropzone.plans.heat_maps import kill_points
 from dropzone.session import new_output_dir
@@ -85,33 +82,45 @@ def placement_model(spark: SparkSession, root: str, model_dir: str | None = None
     return scored.select("match_id", "account_id", predicted.alias("predicted"))
 
 
+def _before_ban(rows: DataFrame, bans: DataFrame, account: str, at: str) -> DataFrame:
+    """Rows of accounts that were never banned, and those before the ban of the others."""
+    banned = bans.withColumnRenamed("account_id", account)
+    return rows.join(banned, account, "left").where(F.col("banned_at").isNull() | (F.col(at) < F.col("banned_at")))
+
+
 def account_features(spark: SparkSession, root: str) -> DataFrame:
-    """Per-account play and kill statistics with the ban label."""
-    r = distinct_rosters(load(spark, root, "match_players"))
+    """Per-account play and kill statistics with the ban label.
+
+    Only matches and kills before an account's ban count, and the features
+    are rates: a ban ends an account's play, so totals would give it away.
+    """
+    players = load(spark, root, "players").select("account_id", "banned_at")
+    bans = players.where(F.col("banned_at").isNotNull())
+    starts = load(spark, root, "matches").select("match_id", "started_at")
+    r = _before_ban(distinct_rosters(load(spark, root, "match_players")).join(starts, "match_id"), bans, "account_id", "started_at")
     career = r.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("matches"),
         F.avg(F.coalesce("kills", F.lit(0))).alias("kills_pm"),
         F.avg("damage_dealt").alias("damage_pm"),
         F.avg("headshot_kills").alias("hs_pm"),
-        F.max("longest_kill").alias("longest"),
+        F.avg("longest_kill").alias("longest"),
         F.avg("time_survived").alias("survived_pm"),
         F.avg(F.when(F.col("placement") == 1, 1.0).otherwise(0.0)).alias("win_rate"),
     )
     k = distinct_rows(load(spark, root, "kill_events")).where(
         F.col("killer_account").isNotNull() & (F.col("killer_account") != F.col("victim_account"))
     )
+    k = _before_ban(k, bans, "killer_account", "event_ts")
     four = finite("killer_x") & finite("killer_y") & finite("victim_x") & finite("victim_y")
     kills = k.groupBy(F.col("killer_account").alias("account_id")).agg(
-        F.count(F.lit(1)).alias("kill_rows"),
         F.avg(F.when(F.col("damage_reason") == "HeadShot", 1.0).otherwise(0.0)).alias("hs_share"),
         F.avg(F.when(four, distance_m("killer_x", "killer_y", "victim_x", "victim_y"))).alias("mean_m"),
     )
-    p = load(spark, root, "players").select("account_id", F.col("banned_at").isNotNull().cast("double").alias("banned"))
+    p = players.select("account_id", F.col("banned_at").isNotNull().cast("double").alias("banned"))
     f = p.join(career, "account_id", "left").join(kills, "account_id", "left")
     return f.fillna(0.0)
 
 
-BAN_FEATURES = ["matches", "kills_pm", "damage_pm", "hs_pm", "longest", "survived_pm", "win_rate", "kill_rows", "hs_share", "mean_m"]
+BAN_FEATURES = ["kills_pm", "damage_pm", "hs_pm", "longest", "survived_pm", "win_rate", "hs_share", "mean_m"]
 
 
 def ban_risk_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
@@ -138,16 +147,6 @@ def ban_risk_model(spark: SparkSession, root: str, model_dir: str | None = None)
     return scored.select("account_id", p.alias("ban_probability"), F.col("banned").cast("boolean").alias("banned"), "eval")
 
 
-RATING_SCHEMA = T.StructType(
-    [
-        T.StructField("account_id", T.StringType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("peak_rating", T.DoubleType()),
-        T.StructField("matches", T.LongType()),
-        T.StructField("last_played", T.TimestampType()),
-    ]
-)
-
 BASE_RATING = 1500.0
 K_FACTOR = 32.0
 
@@ -157,8 +156,7 @@ def skill_rating(spark: SparkSession, root: str) -> DataFrame:
 
     A match's score blends relative placement (1 for the winner, 0 for the
     last team) with kills (capped at 5). Ratings are sequential per account,
-    so each account's history is replayed in one pandas group; a group holds
-    one account's ordinary matches only.
+    so each account's ordinary matches are sorted into one array and folded.
     """
     m = load(spark, root, "matches").where(ordinary()).select("match_id", "started_at")
     r = distinct_rosters(load(spark, root, "match_players")).where(F.col("placement").isNotNull()).join(m, "match_id")
@@ -166,42 +164,47 @@ def skill_rating(spark: SparkSession, root: str) -> DataFrame:
     r = r.withColumn("teams", teams)
     rel = F.when(F.col("teams") > 1, 1 - (F.col("placement") - 1) / (F.col("teams") - 1)).otherwise(F.lit(1.0))
     score = 0.8 * rel + 0.2 * F.least(F.coalesce(F.col("kills"), F.lit(0)) / 5.0, F.lit(1.0))
-    r = r.select("account_id", "match_id", "started_at", score.cast("double").alias("score"))
-    base, k = BASE_RATING, K_FACTOR
-
-    # defined here so the workers need only pandas and the standard library
-    def rate_account(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Elo-style update against a field of base strength, one match at a time in time order."""
-        pdf = pdf.sort_values(["started_at", "match_id"])
-        rating, peak = base, base
-        for s in pdf["score"]:
-            expected = 1.0 / (1.0 + 10.0 ** ((base - rating) / 400.0))
-            rating += k * (float(s) - expected)
-            peak = max(peak, rating)
-        return pd.DataFrame(
-            {
-                "account_id": [pdf["account_id"].iloc[0]],
-                "rating": [rating],
-                "peak_rating": [peak],
-                "matches": [len(pdf)],
-                "last_played": [pdf["started_at"].iloc[-1]],
-            }
-        )
-
-    return r.groupBy("account_id").applyInPandas(rate_account, RATING_SCHEMA)
+    played = F.struct("started_at", "match_id", score.cast("double").alias("score"))
+    history = r.groupBy("account_id").agg(F.sort_array(F.collect_list(played)).alias("history"))
+
+    def rate(state: Column, match: Column) -> Column:
+        """Elo-style update against a field of base strength."""
+        expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (BASE_RATING - state["rating"]) / 400.0))
+        rating = state["rating"] + K_FACTOR * (match["score"] - expected)
+        return F.struct(rating.alias("rating"), F.greatest(state["peak"], rating).alias("peak"))
+
+    start = F.struct(F.lit(BASE_RATING).alias("rating"), F.lit(BASE_RATING).alias("peak"))
+    rated = history.withColumn("state", F.aggregate("history", start, rate))
+    return rated.select(
+        "account_id",
+        F.col("state.rating").alias("rating"),
+        F.col("state.peak").alias("peak_rating"),
+        F.size("history").cast("long").alias("matches"),
+        F.element_at("history", -1)["started_at"].alias("last_played"),
+    )
 
 
 HOT_FACTOR = 2.0  # a cell is hot when it holds at least this many times the map's mean deaths per occupied cell
 
 
-def _hot_cell_clusters(spark: SparkSession, root: str, kills: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Binned kill rows and ``(map_code, cx, cy, cluster)`` for every hot cell."""
-    binned = bin_points(kill_points(kills, load(spark, root, "maps")), map_grid())
-    cells = count_cells(binned)
+def _binned_deaths(spark: SparkSession, root: str) -> DataFrame:
+    kills = load(spark, root, "kill_events").select("match_id", "event_ts", "victim_account", "map_code", "victim_x", "victim_y")
+    return bin_points(kill_points(kills, load(spark, root, "maps")), map_grid())
+
+
+def _hot_cells(spark: SparkSession, binned: DataFrame) -> DataFrame:
+    """Hot cells with their cluster, deaths ``n`` and coordinate sums; at most one row per grid cell."""
+    cells = binned.groupBy("map_code", "cx", "cy").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y")
+    )
     mean = F.avg("n").over(Window.partitionBy("map_code"))
-    hot = cells.withColumn("mean", mean).where((F.col("n") >= HOT_FACTOR * F.col("mean")) & (F.col("n") >= 2))
+    hot = cells.withColumn("mean", mean).where((F.col("n") >= HOT_FACTOR * F.col("mean")) & (F.col("n") >= 2)).drop("mean")
     cell_id = F.concat_ws(":", "map_code", F.lpad(F.col("cx").cast("string"), 2, "0"), F.lpad(F.col("cy").cast("string"), 2, "0"))
-    hot = hot.select("map_code", "cx", "cy", "n", cell_id.alias("id"))
+    hot = hot.withColumn("id", cell_id)
+    # the cells are used several times below; the deaths behind them are counted once
+    path = new_output_dir(spark, "hot_cells")
+    hot.write.parquet(path)
+    hot = spark.read.schema(hot.schema).parquet(path)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     nb = (
         hot.withColumn("dx", F.explode(offsets))
@@ -211,17 +214,16 @@ def _hot_cell_clusters(spark: SparkSession, root: str, kills: DataFrame) -> tupl
     other = hot.select("map_code", F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("id").alias("dst"))
     edges = nb.join(other, ["map_code", "ncx", "ncy"]).select(F.col("id").alias("src"), "dst")
     comp = connected_components(edges, hot.select("id"))
-    members = hot.join(comp, "id").select("map_code", "cx", "cy", F.col("component").alias("cluster"))
-    return binned, members
+    return hot.join(comp, "id").drop("id").withColumnRenamed("component", "cluster")
 
 
-def _clusters(binned: DataFrame, members: DataFrame) -> DataFrame:
-    pts = binned.join(members, ["map_code", "cx", "cy"])
-    c = pts.groupBy("map_code", "cluster").agg(
-        F.count(F.lit(1)).alias("deaths"),
-        F.countDistinct("cx", "cy").alias("cells"),
-        F.avg("x").alias("centre_x"),
-        F.avg("y").alias("centre_y"),
+def _clusters(hot: DataFrame) -> DataFrame:
+    deaths = F.sum("n")
+    c = hot.groupBy("map_code", "cluster").agg(
+        deaths.alias("deaths"),
+        F.count(F.lit(1)).alias("cells"),
+        (F.sum("sum_x") / deaths).alias("centre_x"),
+        (F.sum("sum_y") / deaths).alias("centre_y"),
     )
     rank = F.row_number().over(Window.partitionBy("map_code").orderBy(F.col("deaths").desc(), "cluster"))
     c = c.withColumn("rank", rank)
@@ -246,28 +248,26 @@ def death_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
     cells, the mean position of its deaths, and a name ``<map>-<rank>`` by
     deaths. The graph has at most one vertex per grid cell.
     """
-    kills = load(spark, root, "kill_events").select("map_code", "victim_x", "victim_y")
-    binned, members = _hot_cell_clusters(spark, root, kills)
-    return _clusters(binned, members)
+    return _clusters(_hot_cells(spark, _binned_deaths(spark, root)))
 
 
 def hotspot_death_labels(spark: SparkSession, root: str) -> DataFrame:
     """Every placeable death labelled with the hotspot it fell in (null outside hotspots).
 
-    Replay pages colour deaths by hotspot with it. The cluster table is
-    bounded by the grid, so joining it back to the deaths is a broadcast-size
-    join; each kill row keeps its own identity (match, time, victim).
+    Replay pages colour deaths by hotspot with it. Each hot cell gets its
+    hotspot's name first, so deaths meet one small table, by cell; each kill
+    row keeps its own identity (match, time, victim).
     """
-    kills = load(spark, root, "kill_events").select(
-        "match_id", "event_ts", "victim_account", "map_code", "victim_x", "victim_y"
-    )
-    binned, members = _hot_cell_clusters(spark, root, kills)
-    names = _clusters(binned, members).select("map_code", "cluster", "name")
-    labelled = binned.join(members, ["map_code", "cx", "cy"], "left").join(names, ["map_code", "cluster"], "left")
-    return labelled.select(
-        "match_id", "event_ts", "victim_account", "map_code", "cx", "cy", F.col("name").alias("hotspot")
+    binned = _binned_deaths(spark, root)
+    hot = _hot_cells(spark, binned)
+    names = hot.join(_clusters(hot).select("map_code", "cluster", "name"), ["map_code", "cluster"])
+    names = names.select("map_code", "cx", "cy", F.col("name").alias("hotspot"))
+    # at most one row per cell of the map grid, so it is small enough to broadcast whatever the number of deaths
+    return binned.join(F.broadcast(names), ["map_code", "cx", "cy"], "left").select(
+        "match_id", "event_ts", "victim_account", "map_code", "cx", "cy", "hotspot"
     )
 
+
 # Jobs of this module, each a function of (spark, data root).
 JOBS = (
     "placement_model",

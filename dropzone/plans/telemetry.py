@@ -16,7 +16,7 @@ from dropzone.functions.columns import distance_m, finite, json_double, json_tex
 from dropzone.operators.asof import asof_join
 from dropzone.operators.lookup import attach_causer
 from dropzone.operators.series import path_length
-from dropzone.plans.common import distinct_rows, load, match_maps, ordinary, telemetry_events
+from dropzone.plans.common import load, match_maps, ordinary, telemetry_events
 from dropzone.session import new_output_dir
 from dropzone.sources.results import read_results
 
@@ -174,9 +174,9 @@ def land_telemetry(telemetry: DataFrame, out_dir: str) -> None:
     narrow scan of ``event_id`` and ``payload`` only.
     """
     typed = typed_events(telemetry.where(valid_json_object("payload")))
-    good = typed.dropDuplicates(["event_id"]).hint("rebalance", "event_date", "event_type").select(*INGESTED.names)
+    good = typed.distinct().hint("rebalance", "event_date", "event_type").select(*INGESTED.names)
     good.write.mode("overwrite").partitionBy("event_date", "event_type").parquet(f"{out_dir}/events")
-    bad = telemetry.select("event_id", "payload").where(~valid_json_object("payload")).dropDuplicates(["event_id"])
+    bad = telemetry.select("event_id", "payload").where(~valid_json_object("payload")).distinct()
     bad = bad.withColumn("reason", F.lit("payload_not_json_object"))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
@@ -190,7 +190,7 @@ def telemetry_ingest(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def ingest_lag_report(spark: SparkSession, root: str) -> DataFrame:
     """Events, late events (over an hour) and worst delay per event date and type."""
-    t = load(spark, root, "telemetry").select("event_id", "event_type", "event_ts", "ingest_ts").dropDuplicates(["event_id"])
+    t = load(spark, root, "telemetry").select("event_id", "event_type", "event_ts", "ingest_ts").distinct()
     t = t.withColumn("lag_s", _lag_s())
     return t.groupBy(utc_date("event_ts").alias("event_date"), "event_type").agg(
         F.count(F.lit(1)).alias("events"),
@@ -201,20 +201,20 @@ def ingest_lag_report(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_states(spark: SparkSession, root: str) -> DataFrame:
     """Safe-zone states per match and elapsed second, from periodic game-state events."""
-    el = json_double("payload", "$.gameState.elapsedTime").cast("long")
+    el = json_double("payload", "$.gameState.elapsedTime").try_cast("long")
     cols = [
         "match_id",
         "event_id",
         "event_ts",
         F.when(valid_json_object("payload"), el).alias("el"),
-        json_double("payload", "$.gameState.numAlivePlayers").cast("long").cast("int").alias("alive"),
+        json_double("payload", "$.gameState.numAlivePlayers").try_cast("long").try_cast("int").alias("alive"),
         json_double("payload", "$.gameState.safetyZonePosition.x").alias("zone_x"),
         json_double("payload", "$.gameState.safetyZonePosition.y").alias("zone_y"),
         json_double("payload", "$.gameState.safetyZoneRadius").alias("zone_radius"),
     ]
     s = telemetry_events(spark, root, ["LogGameStatePeriodic"], cols).where(F.col("el").isNotNull())
     state = F.struct("event_ts", "alive", "zone_x", "zone_y", "zone_radius")
-    g = s.groupBy("match_id", F.col("el").cast("int").alias("elapsed_s")).agg(F.min_by(state, "event_id").alias("s"))
+    g = s.groupBy("match_id", F.col("el").try_cast("int").alias("elapsed_s")).agg(F.min_by(state, "event_id").alias("s"))
     return g.select("match_id", "elapsed_s", "s.event_ts", "s.alive", "s.zone_x", "s.zone_y", "s.zone_radius")
 
 
@@ -239,7 +239,7 @@ ZONE_BUCKET_S = 3600
 
 def zone_deaths_outside(spark: SparkSession, root: str) -> DataFrame:
     """Whether each zone death stood outside the safe zone known at that moment."""
-    k = distinct_rows(load(spark, root, "kill_events")).where(F.col("killer_account").isNull())
+    k = load(spark, root, "kill_events").where(F.col("killer_account").isNull())
     k = k.where(finite("victim_x") & finite("victim_y"))
     k = attach_causer(k, load(spark, root, "damage_causers")).where(F.col("causer_code") == "BlueZone")
     deaths = k.select("match_id", "event_ts", "victim_account", "elapsed_s", "victim_x", "victim_y").distinct()
@@ -332,7 +332,7 @@ def landing_to_death(spark: SparkSession, root: str) -> DataFrame:
     landings = t.groupBy("match_id", "account_id").agg(
         F.min_by(first, F.struct("event_ts", "event_id")).alias("l")
     )
-    k = distinct_rows(load(spark, root, "kill_events")).where(finite("victim_x") & finite("victim_y"))
+    k = load(spark, root, "kill_events").where(finite("victim_x") & finite("victim_y"))
     deaths = k.groupBy("match_id", F.col("victim_account").alias("account_id")).agg(
         F.min_by(F.struct(F.col("victim_x").alias("x"), F.col("victim_y").alias("y")), "event_ts").alias("d")
     )

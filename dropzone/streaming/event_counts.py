@@ -18,7 +18,6 @@ events for finalised windows go to a late-data table instead of the counts.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,7 +73,7 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
     seen_path = f"{state}/seen"
     made_staging = not fs.committed(spark, staged)
     if made_staging:
-        b = batch.select("event_id", "event_type", "event_ts").dropDuplicates(["event_id"])
+        b = batch.select("event_id", "event_type", "event_ts").distinct()
         b = b.withColumn("event_date", utc_date("event_ts"))
         seen = touched_partitions(spark, seen_path, SEEN, b, ["event_date"])
         if seen is not None:
@@ -153,7 +152,7 @@ def read_final_counts(spark: SparkSession, state: str, lateness_s: int) -> DataF
 
 def batch_event_counts(telemetry: DataFrame) -> DataFrame:
     """The same counts over a table read as a batch: distinct events per window and type."""
-    t = telemetry.select("event_id", "event_type", "event_ts").dropDuplicates(["event_id"])
+    t = telemetry.select("event_id", "event_type", "event_ts").distinct()
     return t.groupBy(utc_slot("event_ts", WINDOW_S).alias("window_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events")
     )

@@ -27,6 +27,40 @@ def test_ban_risk_scores_every_account(spark, sf001, scratch):
     assert scored.where((F.col("ban_probability") < 0) | (F.col("ban_probability") > 1)).count() == 0
 
 
+def write_banned_accounts(spark, root):
+    """Made-up tables: every tenth account cheats until its ban and plays without a kill afterwards."""
+    accounts = spark.range(1000).selectExpr("id", "concat('a', id) AS account_id", "id % 10 = 0 AS cheats")
+    ban = "timestamp'2025-05-15 00:00:00'"
+    accounts.selectExpr("account_id", f"CASE WHEN cheats THEN {ban} END AS banned_at").write.parquet(f"{root}/players.parquet")
+    matches = spark.range(40).selectExpr(
+        "concat('m', id) AS match_id", "timestamp_seconds(1746057600 + id * 43200) AS started_at", "false AS is_custom"
+    )
+    matches.write.parquet(f"{root}/matches.parquet")
+    played = accounts.crossJoin(matches).where("pmod(hash(account_id, match_id), 4) = 0")
+    played = played.selectExpr("*", f"cheats AND started_at < {ban} AS cheating", f"cheats AND started_at >= {ban} AS after_ban")
+    played.selectExpr(
+        "match_id", "account_id",
+        "CAST(CASE WHEN cheating THEN 4 WHEN after_ban THEN 0 ELSE pmod(hash(match_id, id), 6) END AS INT) AS kills",
+        "CAST(100 AS DOUBLE) AS damage_dealt",
+    ).write.parquet(f"{root}/match_players.parquet")
+    played.where("NOT after_ban").selectExpr(
+        "match_id", "account_id AS killer_account", "'nobody' AS victim_account", "started_at AS event_ts",
+        "CASE WHEN cheating OR pmod(hash(id, match_id), 3) = 0 THEN 'HeadShot' ELSE 'ArmShot' END AS damage_reason",
+    ).write.parquet(f"{root}/kill_events.parquet")
+
+
+def test_ban_risk_ranks_held_out_cheaters_first(spark, scratch):
+    write_banned_accounts(spark, scratch)
+    features = md.account_features(spark, scratch).where("banned = 1")
+    assert features.where("kills_pm <> 4").count() == 0  # matches after the ban would lower it
+    scored = md.ban_risk_model(spark, scratch, os.path.join(scratch, "ban")).where("eval").collect()
+    banned = [r.ban_probability for r in scored if r.banned]
+    others = [r.ban_probability for r in scored if not r.banned]
+    assert len(banned) >= 10
+    auc = sum((b > o) + (b == o) / 2 for b in banned for o in others) / len(banned) / len(others)
+    assert auc > 0.9
+
+
 def test_skill_rating_replays_in_time_order(spark, odd):
     got = {r.account_id: r for r in md.skill_rating(spark, odd).collect()}
     m = {r.match_id: r.started_at for r in md.load(spark, odd, "matches").where("NOT is_custom").collect()}

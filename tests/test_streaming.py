@@ -79,9 +79,19 @@ def test_watermarked_counts_divert_late_events(spark, odd, scratch):
     chunks = split_into_files(tel, os.path.join(scratch, "staged"), 3)
     state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
     os.makedirs(landing)
+    seen, latest, expected_late = set(), None, set()
     for c in chunks:
+        arrived = spark.read.parquet(c).select("event_id", F.unix_micros("event_ts")).distinct().collect()
+        fresh = [(i, us) for i, us in arrived if i not in seen]
+        if latest is not None:
+            closed = latest - 3_600_000_000
+            expected_late |= {i for i, us in fresh if (us // 300_000_000 + 1) * 300_000_000 <= closed}
+        seen |= {i for i, _ in fresh}
+        latest = max([us for _, us in fresh] + ([latest] if latest is not None else []))
         os.rename(c, os.path.join(landing, os.path.basename(c)))
         ec.run_event_counts(spark, f"{landing}/*", state, ckpt, lateness_s=3600)
+    assert expected_late
+    assert sorted(r.event_id for r in ec.read_late(spark, state).collect()) == sorted(expected_late)
     counted = ec.read_counts(spark, state).agg(F.sum("events")).collect()[0][0]
     late = ec.read_late(spark, state).count()
     distinct = tel.select("event_id").distinct().count()

@@ -66,34 +66,8 @@ def heat_palette() -> bytes:
     return bytes(out)
 
 
-_PALETTE = heat_palette()
-_TRNS = bytes([0] + [255] * 255)
-
-
-def _chunk(kind: bytes, data: bytes) -> bytes:
-    return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF)
-
-
-def encode_png(pixels: Sequence[int], width: int, height: int) -> bytes:
-    """8-bit palette PNG whose palette index at each pixel is ``pixels``; index 0 is transparent."""
-    raw = bytearray()
-    for row in range(height):
-        raw.append(0)  # filter type: none
-        raw += bytes(int(p) for p in pixels[row * width : (row + 1) * width])
-    return b"".join(
-        (
-            b"\x89PNG\r\n\x1a\n",
-            _chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 3, 0, 0, 0)),
-            _chunk(b"PLTE", _PALETTE),
-            _chunk(b"tRNS", _TRNS),
-            _chunk(b"IDAT", zlib.compress(bytes(raw), 6)),
-            _chunk(b"IEND", b""),
-        )
-    )
-
-
 def decode_png(data: bytes) -> tuple[int, int, list[int]]:
-    """Width, height and palette indices of a PNG written by :func:`encode_png`."""
+    """Width, height and palette indices of a PNG written by :func:`render_tiles`."""
     pos, idat, width, height = 8, b"", 0, 0
     while pos < len(data):
         (length,) = struct.unpack(">I", data[pos : pos + 4])
@@ -113,6 +87,16 @@ def decode_png(data: bytes) -> tuple[int, int, list[int]]:
     return width, height, out
 
 
+def pack_pixels(raster: DataFrame) -> DataFrame:
+    """Turn each tile's ``pixels`` from an array of levels into one byte per pixel."""
+
+    @F.pandas_udf(T.BinaryType())
+    def to_bytes(pixels: pd.Series) -> pd.Series:
+        return pixels.map(lambda levels: levels.astype("uint8").tobytes())
+
+    return raster.withColumn("pixels", to_bytes(F.col("pixels")))
+
+
 def render_tiles(raster: DataFrame, size: int = 16) -> DataFrame:
     """Add a ``png`` column encoding each tile's ``pixels`` (runs on the executors).
 
@@ -120,7 +104,7 @@ def render_tiles(raster: DataFrame, size: int = 16) -> DataFrame:
     Python workers needs only the standard library and pandas, not this
     package.
     """
-    palette, trns = heat_palette(), _TRNS
+    palette, trns = heat_palette(), bytes([0] + [255] * 255)
 
     def chunk(kind: bytes, data: bytes) -> bytes:
         crc = zlib.crc32(kind + data) & 0xFFFFFFFF

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone.functions.grid import cell_of, in_extent
-from dropzone.operators.heat import MAP_CELLS, map_grid, scale_intensity
+from dropzone.operators.heat import MAP_CELLS, bin_points, count_cells, map_grid, scale_intensity
 from dropzone.operators.lookup import map_dim
-from dropzone.operators.tiles import rasterize_tiles, render_tiles
+from dropzone.operators.tiles import pack_pixels, rasterize_tiles, render_tiles
 from dropzone.operators.upsert import merge_into, read_merged
 from dropzone.plans import heat_maps as hm
 from dropzone.plans.common import load
@@ -52,6 +52,19 @@ LAYER_TILES = T.StructType(
     ]
 )
 
+PYRAMID_TILE = 256
+PYRAMID_ZOOMS = 3
+PYRAMID = T.StructType(
+    [
+        T.StructField("map_code", T.StringType()),
+        T.StructField("zoom", T.IntegerType()),
+        T.StructField("tx", T.IntegerType()),
+        T.StructField("ty", T.IntegerType()),
+        T.StructField("pixels", T.BinaryType()),
+        T.StructField("png", T.BinaryType()),
+    ]
+)
+
 DAILY_HEAT = T.StructType(
     [
         T.StructField("map_code", T.StringType()),
@@ -172,6 +185,26 @@ def cells_to_heat_tiles(
     return read_results(spark, out, TILES)
 
 
+def heat_map_pyramid(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Death heat as 256-pixel picture tiles for a zoomable web map, written partitioned by map and zoom.
+
+    Zoom 0 shows a map in one tile, and each further zoom doubles its side.
+    Deaths are counted once, on the finest grid; coarser pixels add up finer
+    ones. Levels are scaled per map and zoom.
+    """
+    kills = load(spark, root, "kill_events").select("map_code", "victim_x", "victim_y")
+    finest = map_grid(PYRAMID_TILE << (PYRAMID_ZOOMS - 1))
+    pixels = count_cells(bin_points(hm.kill_points(kills, load(spark, root, "maps")), finest))
+    zooms = pixels.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(PYRAMID_ZOOMS - 1))))
+    coarser = [F.expr(f"shiftright({c}, {PYRAMID_ZOOMS - 1} - zoom)").alias(c) for c in ("cx", "cy")]
+    counted = zooms.select("map_code", "zoom", *coarser, "n").groupBy("map_code", "zoom", "cx", "cy").agg(F.sum("n").alias("n"))
+    keys = ["map_code", "zoom"]
+    tiles = pack_pixels(rasterize_tiles(scale_intensity(counted, keys), keys, PYRAMID_TILE))
+    out = out_dir or new_output_dir(spark, "heat_map_pyramid")
+    write_results(render_tiles(tiles, PYRAMID_TILE), out, "parquet", keys)
+    return read_results(spark, out, PYRAMID)
+
+
 def daily_kill_heat(
     spark: SparkSession, root: str, out_dir: str | None = None, days: Iterable[str] | None = None
 ) -> DataFrame:
@@ -272,6 +305,7 @@ def daily_heat_tiles(spark: SparkSession, root: str, out_dir: str | None = None)
 
 # Jobs of this module, each a function of (spark, data root).
 JOBS = (
+    "heat_map_pyramid",
     "kill_shards_to_cells",
     "cells_to_heat_tiles",
     "daily_kill_heat",

@@ -132,3 +132,24 @@ def test_daily_heat_tiles_are_the_daily_levels(spark, odd, scratch):
             if p:
                 got[(t.map_code, t.day, t.tx * 16 + i % 16, t.ty * 16 + i // 16)] = p
     assert got == want
+
+
+def test_heat_map_pyramid_pixels(spark, odd):
+    got = {(r.map_code, r.zoom, r.tx, r.ty): r for r in hf.heat_map_pyramid(spark, odd).collect()}
+    want = {}
+    for zoom in range(3):
+        side = 256 << zoom
+        cell = f"CAST(least({side - 1}, floor({{}} / (extent_cm / {side}.0))) AS INT)"
+        rows = duck(odd).execute(
+            f"""WITH c AS (SELECT maps.map_code AS m, {cell.format("victim_x")} AS px, {cell.format("victim_y")} AS py, count(*) AS n
+            FROM kill_events k JOIN maps ON upper(trim(k.map_code)) = upper(maps.map_code)
+            WHERE victim_x >= 0 AND victim_x < extent_cm AND victim_y >= 0 AND victim_y < extent_cm GROUP BY 1, 2, 3)
+            SELECT m, px, py, 1 + 254 * n // max(n) OVER (PARTITION BY m) FROM c"""
+        ).fetchall()
+        for m, px, py, level in rows:
+            tile = want.setdefault((m, zoom, px // 256, py // 256), bytearray(256 * 256))
+            tile[py % 256 * 256 + px % 256] = level
+    assert set(got) == set(want)
+    for key, tile in want.items():
+        assert got[key].pixels == bytes(tile)
+        assert decode_png(bytes(got[key].png)) == (256, 256, list(tile))

@@ -1,4 +1,4 @@
-"""What happens inside matches: landing spots, loot, fights and replay frames."""
+"""What happens inside matches: landing spots, loot, fights, secret teams and replay frames."""
 
 from __future__ import annotations
 
@@ -44,6 +44,24 @@ w AS (SELECT fight, match_id, unnest([victim_account, killer_account]) AS accoun
 t AS (SELECT fight, count(DISTINCT team_id) AS teams FROM w JOIN match_players USING (match_id, account_id) GROUP BY 1)
 SELECT match_id, started_at, ended_at, deaths, coalesce(teams, 0) AS teams FROM g LEFT JOIN t USING (fight)"""
 
+# Opponents who kept within 100 metres in two or more minutes of a match and never hurt each other.
+TEAMING_SUSPECTS_SQL = """WITH s AS MATERIALIZED (
+  SELECT DISTINCT event_id, match_id, account_id, team_id, epoch_us(event_ts) AS t, location.x AS x, location.y AS y
+  FROM telemetry JOIN match_players USING (match_id, account_id)
+  WHERE event_type = 'LogPlayerPosition' AND isfinite(location.x) AND isfinite(location.y)
+    AND match_id IN (SELECT match_id FROM matches WHERE NOT is_custom)),
+m AS (SELECT a.match_id, a.account_id AS account_a, b.account_id AS account_b, least(a.t, b.t) // 60000000 AS minute,
+         sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2) AS apart
+  FROM s a JOIN s b ON a.match_id = b.match_id AND a.account_id < b.account_id AND a.team_id <> b.team_id
+    AND abs(a.t - b.t) <= 10000000 AND sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2) <= 10000),
+h AS (SELECT match_id, killer_account AS one, victim_account AS other FROM kill_events
+  UNION SELECT match_id, CASE WHEN json_valid(payload) THEN payload ->> '$.attacker' END, account_id
+  FROM telemetry WHERE event_type = 'LogPlayerTakeDamage')
+SELECT match_id, account_a, account_b, count(DISTINCT minute) AS minutes, min(apart) / 100 AS closest_m
+FROM m WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.match_id = m.match_id AND (
+  (one = account_a AND other = account_b) OR (one = account_b AND other = account_a)))
+GROUP BY 1, 2, 3 HAVING count(DISTINCT minute) >= 2"""
+
 # Positions every ten seconds, on the line between samples at most ten minutes apart.
 REPLAY_TRACKS_SQL = """WITH s AS (
   SELECT DISTINCT ON (match_id, account_id, t) match_id, account_id, epoch_us(event_ts) - epoch_us(started_at) AS t,
@@ -157,6 +175,60 @@ def match_fights(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+MEETING_GAP_US = 10_000_000
+MEETING_REACH_CM = 10_000
+
+
+def _harmed_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """``(match_id, account_a, account_b)`` of players of whom one hit or killed the other."""
+    kills = load(spark, root, "kill_events").select("match_id", F.col("killer_account").alias("one"), F.col("victim_account").alias("other"))
+    attacker = F.when(valid_json_object("payload"), json_text("payload", "$.attacker"))
+    hits = load(spark, root, "telemetry").where("event_type = 'LogPlayerTakeDamage'").select("match_id", attacker, "account_id")
+    harmed = kills.union(hits).where("one IS NOT NULL AND other IS NOT NULL")
+    return harmed.select("match_id", F.least("one", "other").alias("account_a"), F.greatest("one", "other").alias("account_b")).distinct()
+
+
+def teaming_suspects(spark: SparkSession, root: str, min_minutes: int = 2) -> DataFrame:
+    """Opponents of an ordinary match who met in several minutes and never hurt each other.
+
+    Two players meet when samples at most ten seconds apart place them within
+    100 metres. The earlier sample looks into every cell of map and time that
+    its partner may lie in, so only samples close to each other are compared.
+    Repeated samples change neither the minutes nor the distance and stay in.
+    """
+    ids = load(spark, root, "matches").where(ordinary()).select("match_id")
+    rosters = distinct_rosters(load(spark, root, "match_players")).select("match_id", "account_id", "team_id")
+    samples = load(spark, root, "telemetry").where("event_type = 'LogPlayerPosition'").where(_on_plane("location.x", "location.y"))
+    samples = samples.select("match_id", "account_id", F.unix_micros("event_ts").alias("t"), "location.x", "location.y")
+    samples = samples.join(rosters.join(ids, "match_id", "left_semi"), ["match_id", "account_id"])
+
+    side = 2 * MEETING_REACH_CM
+    slot = F.floor(F.col("t") / MEETING_GAP_US)
+    later = samples.select(
+        "match_id",
+        slot.alias("slot"),
+        F.floor(F.col("x") / side).alias("gx"),
+        F.floor(F.col("y") / side).alias("gy"),
+        *[F.col(c).alias(f"{c}2") for c in ("account_id", "team_id", "t", "x", "y")],
+    )
+
+    def reached(axis: str) -> Column:
+        reach = MEETING_REACH_CM + 1  # a centimetre more, so that rounding hides no cell
+        return F.explode(F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)))
+
+    earlier = samples.withColumn("slot", F.explode(F.array(slot, slot + 1))).withColumn("gx", reached("x")).withColumn("gy", reached("y"))
+    apart = F.sqrt((F.col("x2") - F.col("x")) ** 2 + (F.col("y2") - F.col("y")) ** 2)
+    met = earlier.join(later, ["match_id", "slot", "gx", "gy"]).where(
+        (F.col("team_id") != F.col("team_id2")) & (F.col("t2") - F.col("t")).between(0, MEETING_GAP_US) & (apart <= MEETING_REACH_CM)
+    )
+    pairs = met.groupBy(
+        "match_id", F.least("account_id", "account_id2").alias("account_a"), F.greatest("account_id", "account_id2").alias("account_b")
+    ).agg(F.countDistinct(F.floor(F.col("t") / 60_000_000)).alias("minutes"), (F.min(apart) / 100).alias("closest_m"))
+    return pairs.where(F.col("minutes") >= min_minutes).join(
+        _harmed_pairs(spark, root), ["match_id", "account_a", "account_b"], "left_anti"
+    )
+
+
 FRAME_US = 10_000_000
 TRACK_GAP_US = 600_000_000
 TRACK_BUCKET_US = 3_600_000_000
@@ -198,5 +270,6 @@ JOBS = (
     "landing_spot_outcomes",
     "loot_combinations",
     "match_fights",
+    "teaming_suspects",
     "replay_tracks",
 )

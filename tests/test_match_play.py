@@ -8,7 +8,7 @@ from tests.oracle import assert_same, duck
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-@pytest.mark.parametrize("job", ["landing_spot_outcomes", "match_fights", "replay_tracks"])
+@pytest.mark.parametrize("job", ["landing_spot_outcomes", "match_fights", "teaming_suspects", "replay_tracks"])
 def test_against_sql(spark, request, which, job):
     root = request.getfixturevalue(which)
     assert_same(getattr(mp, job)(spark, root), duck(root), getattr(mp, f"{job.upper()}_SQL"))

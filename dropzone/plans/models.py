@@ -1,4 +1,4 @@
-"""Learned and iterative player models: placement, ban risk, skill rating, hotspot clusters.
+"""Learned and iterative models: placement, ban risk, last safe zone, skill rating, hotspot clusters.
 
 Training uses Spark ML estimators, which fit on the executors from
 partitioned data; features are built with DataFrame expressions and
@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dropzone.functions.columns import distance_m, finite
+from dropzone.functions.columns import distance_m, finite, json_double, valid_json_object
 from dropzone.operators.graph import connected_components
 from dropzone.operators.heat import bin_points, map_grid
-from dropzone.plans.common import distinct_rosters, distinct_rows, load, ordinary
+from dropzone.plans.common import distinct_rosters, distinct_rows, load, match_maps, ordinary, ordinary_match_ids, telemetry_events
 from dropzone.plans.heat_maps import kill_points
 from dropzone.session import new_output_dir
 
@@ -82,6 +82,71 @@ def placement_model(spark: SparkSession, root: str, model_dir: str | None = None
     return scored.select("match_id", "account_id", predicted.alias("predicted"))
 
 
+FORECAST_AT_S = 600
+ZONE_FEATURES = ["drift_per_loss", "drift", "drift_by_loss"]
+
+
+def zone_forecast_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ordinary match and axis: the zone's drift known at ten minutes, and its last drift.
+
+    Drift is the zone centre's distance from the map's centre along the axis,
+    as a share of the map's side. ``last`` is null for matches without a later
+    state. ``drift_per_loss`` relates the drift to the share of its radius that
+    the zone has lost, which tells how far through the match it is; it is 0
+    where no loss is known.
+    """
+    path = "$.gameState.safetyZonePosition"
+    elapsed = F.when(valid_json_object("payload"), json_double("payload", "$.gameState.elapsedTime")).alias("e")
+    cols = [
+        "match_id",
+        "event_id",
+        elapsed,
+        json_double("payload", f"{path}.x").alias("x"),
+        json_double("payload", f"{path}.y").alias("y"),
+        json_double("payload", "$.gameState.safetyZoneRadius").alias("radius"),
+    ]
+    states = telemetry_events(spark, root, ["LogGameStatePeriodic"], cols).where("e IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL")
+    latest = F.struct("e", -F.col("event_id"))
+    known = F.col("e") <= FORECAST_AT_S
+    matches = states.join(ordinary_match_ids(spark, root), "match_id", "left_semi").groupBy("match_id").agg(
+        F.max_by(F.struct("x", "y", "radius"), F.when(known, latest)).alias("now"),
+        F.max_by(F.struct("x", "y"), F.when(~known, latest)).alias("end"),
+    )
+    matches = matches.where(F.col("now").isNotNull()).join(match_maps(spark, root), "match_id")
+    axes = F.explode(F.array(*[F.struct(F.lit(a).alias("axis"), F.col(f"now.{a}").alias("at"), F.col(f"end.{a}").alias("end_at")) for a in "xy"]))
+    rows = matches.select("match_id", "extent_cm", "now.radius", axes.alias("a")).select("match_id", "extent_cm", "radius", "a.*")
+    drift, loss = F.col("at") / F.col("extent_cm") - 0.5, F.coalesce(1 - 2 * F.col("radius") / F.col("extent_cm"), F.lit(0.0))
+    return rows.select(
+        "match_id",
+        "extent_cm",
+        "axis",
+        F.col("match_id").rlike("[89A-Za-z]$").alias("holdout"),
+        F.when(loss > 0, drift / loss).otherwise(0.0).alias("drift_per_loss"),
+        drift.alias("drift"),
+        (drift * loss).alias("drift_by_loss"),
+        (F.col("end_at") / F.col("extent_cm") - 0.5).alias("last"),
+    )
+
+
+def final_zone_forecast(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Forecast, ten minutes into a match, the centre of its last safe zone, in centimetres.
+
+    A linear model learns how the zone's drift continues from the matches
+    whose id does not end in 8, 9 or a letter, and forecasts the others that
+    went on after ten minutes. The fitted pipeline is saved under
+    ``model_dir`` for later matches.
+    """
+    rows = zone_forecast_rows(spark, root).where(F.col("last").isNotNull())
+    assembler = VectorAssembler(inputCols=ZONE_FEATURES, outputCol="features")
+    line = LinearRegression(featuresCol="features", labelCol="last", fitIntercept=False)
+    model = Pipeline(stages=[assembler, line]).fit(rows.where(~F.col("holdout")))
+    model.write().overwrite().save(model_dir or new_output_dir(spark, "final_zone_forecast"))
+    centre = (F.col("prediction") + 0.5) * F.col("extent_cm")
+    return model.transform(rows.where("holdout")).groupBy("match_id").agg(
+        *[F.max(F.when(F.col("axis") == a, centre)).alias(a) for a in "xy"]
+    )
+
+
 def _before_ban(rows: DataFrame, bans: DataFrame, account: str, at: str) -> DataFrame:
     """Rows of accounts that were never banned, and those before the ban of the others."""
     banned = bans.withColumnRenamed("account_id", account)
@@ -271,6 +336,7 @@ def hotspot_death_labels(spark: SparkSession, root: str) -> DataFrame:
 # Jobs of this module, each a function of (spark, data root).
 JOBS = (
     "placement_model",
+    "final_zone_forecast",
     "ban_risk_model",
     "skill_rating",
     "death_hotspot_clusters",

@@ -1,10 +1,12 @@
 import math
 import os
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from dropzone.plans import models as md
+from tests.oracle import duck
 
 
 def test_placement_model_holdout_error(spark, sf001, scratch):
@@ -20,6 +22,29 @@ def test_placement_model_holdout_error(spark, sf001, scratch):
     PipelineModel.load(path)
 
 
+LAST_ZONES_SQL = """WITH s AS (
+  SELECT DISTINCT match_id, event_id, CAST(payload ->> '$.gameState.elapsedTime' AS DOUBLE) AS e,
+         CAST(payload ->> '$.gameState.safetyZonePosition.x' AS DOUBLE) AS x,
+         CAST(payload ->> '$.gameState.safetyZonePosition.y' AS DOUBLE) AS y
+  FROM telemetry WHERE event_type = 'LogGameStatePeriodic' AND json_valid(payload))
+SELECT match_id, any_value(extent_cm), arg_max(x, e), arg_max(y, e)
+FROM s JOIN matches m USING (match_id) JOIN maps ON upper(trim(m.map_code)) = upper(trim(maps.map_code))
+WHERE NOT is_custom AND regexp_matches(match_id, '[89a-zA-Z]$') AND x IS NOT NULL AND y IS NOT NULL
+GROUP BY 1 HAVING min(e) <= 600 AND max(e) > 600"""
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_final_zone_forecast_on_held_out_matches(spark, request, scratch, which):
+    root = request.getfixturevalue(which)
+    path = os.path.join(scratch, "model")
+    got = {r.match_id: r for r in md.final_zone_forecast(spark, root, path).collect()}
+    truth = duck(root).execute(LAST_ZONES_SQL).fetchall()
+    assert truth and set(got) == {t[0] for t in truth}
+    off = [math.hypot(got[m].x - x, got[m].y - y) / extent for m, extent, x, y in truth]
+    assert sum(off) / len(off) <= 0.03
+    PipelineModel.load(path)
+
+
 def test_ban_risk_scores_every_account(spark, sf001, scratch):
     scored = md.ban_risk_model(spark, sf001, os.path.join(scratch, "ban"))
     players = md.load(spark, sf001, "players").count()

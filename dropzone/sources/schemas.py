@@ -118,6 +118,12 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Kill records as delivered files brought them: the file's name and arrival, then the record.
+SCHEMAS["kill_deliveries"] = T.StructType(
+    [T.StructField("file_name", _S), T.StructField("delivered_at", _TS)]
+    + [f for f in SCHEMAS["kill_events"] if f.name != "shard"]
+)
+
 # Saved per-cell counts: the reusable result files of a heat run.
 CELLS = _struct(("map_code", _S), ("cx", _I), ("cy", _I), ("n", _L))
 

@@ -15,6 +15,7 @@ TABLES = (
     "matches",
     "match_players",
     "kill_events",
+    "kill_deliveries",
     "telemetry",
     "events",
 )

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from dropzone.plans import heat_maps as hm
 from dropzone.plans import telemetry as tm
+from dropzone.streaming import delivered_kills as dk
 from dropzone.streaming import event_counts as ec
 from dropzone.streaming import kill_cells as kc
 from dropzone.streaming import telemetry_landing as tl
@@ -43,6 +44,37 @@ def test_kill_heat_stream_survives_restarts(spark, odd, scratch):
     assert_same(got, duck(odd), hm.KILL_CELLS_SQL)
 
 
+def test_delivered_files_count_once_whatever_their_name(spark, odd, scratch):
+    """Made-up deliveries of real kill rows: copies in another order, and one file that only looks like a copy."""
+    kills = spark.read.parquet(os.path.join(odd, "kill_events.parquet"))
+    maps = os.path.join(odd, "maps.parquet")
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "cells")
+
+    def deliver(name, rows):
+        named = rows.drop("shard").selectExpr(f"'{name}' AS file_name", "current_timestamp() AS delivered_at", "*")
+        named.coalesce(1).write.parquet(os.path.join(landing, name))
+
+    def run(checkpoint):
+        dk.run_delivered_kill_cells(spark, f"{landing}/*", maps, table, os.path.join(scratch, checkpoint), 2)
+        return rows_of_spark(kc.read_cell_table(spark, table))
+
+    first, second = kills.where("shard < 4"), kills.where("shard >= 4")
+    deliver("a", first)
+    deliver("b", first.orderBy(F.desc("event_ts")))
+    run("ckpt")
+    deliver("c", second)
+    deliver("d", first.orderBy("victim_x"))
+    once = run("ckpt")
+    assert_same(kc.read_cell_table(spark, table), duck(odd), hm.KILL_CELLS_SQL)
+    assert run("another-ckpt") == once  # every file again, from the start
+    # the same values as in the second file, but one of them stands in another column
+    deliver("e", second.withColumn("killer_name", F.col("killer_account")).withColumn("killer_account", F.lit(None).cast("string")))
+    deliver("f", second.withColumn("killer_name", F.lit(None).cast("string")))
+    total = sum(r[3] for r in once)
+    placed = sum(r[3] for r in rows_of_spark(hm.death_cells(second, spark.read.parquet(maps))))
+    assert sum(r[3] for r in run("ckpt")) == total + 2 * placed
+
+
 def test_telemetry_landing_lands_each_event_once(spark, odd, scratch):
     tel = spark.read.parquet(os.path.join(odd, "telemetry.parquet"))
     landing = os.path.join(scratch, "landing")

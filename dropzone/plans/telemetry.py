@@ -18,7 +18,6 @@ from dropzone.operators.lookup import attach_causer
 from dropzone.operators.series import path_length
 from dropzone.plans.common import load, match_maps, ordinary, telemetry_events
 from dropzone.session import new_output_dir
-from dropzone.sources.results import read_results
 
 _T = "t AS (SELECT DISTINCT ON (event_id) * FROM telemetry WHERE event_type = '{0}')"
 _MAPS = "m AS (SELECT upper(map_code) AS k, map_code FROM maps)"
@@ -40,14 +39,6 @@ INGESTED = T.StructType(
     ]
 )
 
-QUARANTINE = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
 TELEMETRY_INGEST_SQL = """SELECT DISTINCT ON (event_id) event_id, match_id, event_type, event_ts, ingest_ts, account_id,
        location.x AS x, location.y AS y, location.z AS z, CAST(timezone('UTC', event_ts) AS DATE) AS event_date,
        (epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6 AS lag_s
@@ -163,29 +154,39 @@ def typed_events(telemetry: DataFrame) -> DataFrame:
 
 
 def land_telemetry(telemetry: DataFrame, out_dir: str) -> None:
-    """Write one row per event to ``{out_dir}/events`` and invalid payloads to ``{out_dir}/quarantine``.
-
-    Events are written partitioned by event date and type. A rerun replaces
-    both outputs. Copies meet in one task through the shuffle on
-    ``event_id``; a rebalance on the output partition columns then clusters
-    rows per date and type before the write, and adaptive execution splits a
-    date and type that is too large for one task and merges small ones, so
-    files stay few and evenly sized. The quarantine comes from a second,
-    narrow scan of ``event_id`` and ``payload`` only.
+    """Write one row per event to ``{out_dir}/landed``, partitioned by validity, event date and type.
+
+    Only invalid events keep their payload, so the shuffle on which copies of
+    an event meet carries few texts, and every payload is parsed once. A
+    rebalance on the output partition columns then clusters rows before the
+    write, and adaptive execution splits a date and type that is too large for
+    one task and merges small ones, so files stay few and evenly sized. A
+    rerun replaces the output.
     """
-    typed = typed_events(telemetry.where(valid_json_object("payload")))
-    good = typed.distinct().hint("rebalance", "event_date", "event_type").select(*INGESTED.names)
-    good.write.mode("overwrite").partitionBy("event_date", "event_type").parquet(f"{out_dir}/events")
-    bad = telemetry.select("event_id", "payload").where(~valid_json_object("payload")).distinct()
-    bad = bad.withColumn("reason", F.lit("payload_not_json_object"))
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    kept = F.when(~F.col("_valid"), F.col("payload")).alias("payload")
+    events = typed_events(telemetry).select(*INGESTED.names, kept, F.col("_valid").alias("valid")).distinct()
+    parts = ["valid", "event_date", "event_type"]
+    events.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(f"{out_dir}/landed")
+
+
+_LANDED = T.StructType([*INGESTED.fields, T.StructField("payload", T.StringType()), T.StructField("valid", T.BooleanType())])
+
+
+def read_valid_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Landed events whose payload is a JSON object."""
+    return spark.read.schema(_LANDED).parquet(f"{out_dir}/landed").where("valid").select(*INGESTED.names)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Id and raw payload of landed events whose payload is not a JSON object."""
+    return spark.read.schema(_LANDED).parquet(f"{out_dir}/landed").where("NOT valid").select("event_id", "payload")
 
 
 def telemetry_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Land raw telemetry as a clean typed event table; returns the landed events."""
     out = out_dir or new_output_dir(spark, "telemetry_landing")
     land_telemetry(load(spark, root, "telemetry"), out)
-    return read_results(spark, f"{out}/events", INGESTED)
+    return read_valid_events(spark, out)
 
 
 def ingest_lag_report(spark: SparkSession, root: str) -> DataFrame:

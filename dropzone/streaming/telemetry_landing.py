@@ -30,7 +30,7 @@ STREAM_QUARANTINE = T.StructType(
 
 def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
     """Append the not yet landed events of one batch to ``events`` and ``quarantine``."""
-    typed = typed_events(batch.dropDuplicates(["event_id"])).persist()
+    typed = typed_events(batch).distinct().persist()  # copies of an event are equal in all columns
     events_path, quarantine_path = f"{out_dir}/events", f"{out_dir}/quarantine"
 
     good = typed.where(F.col("_valid")).select(*INGESTED.names)

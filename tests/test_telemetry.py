@@ -32,9 +32,12 @@ def test_ingest_lands_every_event_once(spark, request, which, scratch):
     con = duck(root)
     events = tm.telemetry_ingest(spark, root, out)
     assert_same(events, con, tm.TELEMETRY_INGEST_SQL)
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    quarantine = tm.read_quarantine(spark, out)
     ids = {r.event_id for r in events.select("event_id").collect()} | {r.event_id for r in quarantine.collect()}
     assert len(ids) == events.count() + quarantine.count()
+    assert quarantine.where("payload IS NULL").count() == con.execute(
+        "SELECT count(DISTINCT event_id) FROM telemetry WHERE payload IS NULL"
+    ).fetchone()[0]
     assert ids == {r[0] for r in con.execute("SELECT DISTINCT event_id FROM telemetry").fetchall()}
     first = rows_of_spark(events)
     again = tm.telemetry_ingest(spark, root, out)

@@ -129,6 +129,42 @@ def merge_into(
     return True
 
 
+def upsert_rows(
+    spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str], partition_by: Sequence[str], run_id: str | None = None
+) -> bool:
+    """Insert or update the rows of ``batch``; return False if ``run_id`` was merged before.
+
+    For tables that mostly grow: new keys are appended, rows already stored
+    are left alone, and only partitions in which a stored row changes are
+    rewritten. After a crash, the same call finds what was stored and adds the
+    rest. ``partition_by`` must be a function of the keys, as in
+    :func:`merge_into`.
+    """
+    if run_id is not None and _already_merged(spark, table, run_id):
+        return False
+    names = batch.schema.names
+    changes = batch.dropDuplicates(list(keys))
+    stored = touched_partitions(spark, table, batch.schema, batch, partition_by)
+    if stored is None:
+        changes = changes.withColumn("_known", F.lit(False))
+    else:
+        old = stored.select(*[F.col(k).alias(f"_old_{k}") for k in keys], F.struct(*names).alias("_old"))
+        changes = changes.join(old, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys], "left")
+        changes = changes.where(~F.struct(*names).eqNullSafe(F.col("_old"))).select(*names, F.col("_old").isNotNull().alias("_known"))
+    staging = f"{table}/_staging/{uuid.uuid4().hex}"
+    changes.write.parquet(staging)
+    changes = spark.read.schema(changes.schema).parquet(staging)
+    updates = changes.where("_known").drop("_known")
+    if not updates.isEmpty():
+        merge_into(spark, table, updates, keys, partition_by)
+    new = changes.where("NOT _known").drop("_known").hint("rebalance", *partition_by)
+    new.write.mode("append").partitionBy(*partition_by).parquet(table)
+    if run_id is not None:
+        spark.createDataFrame([(run_id,)], _LEDGER).coalesce(1).write.mode("append").parquet(f"{table}/_runs")
+    fs.remove_own(spark, staging)
+    return True
+
+
 def read_merged(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The current content of a merged table, columns in ``schema`` order."""
     return spark.read.schema(schema).parquet(table).select(*schema.names)

@@ -1,8 +1,8 @@
 """Keyed tables maintained by merging batches: rosters and display-name history.
 
-Both tables are Parquet partitioned by a hash bucket of their key, so a
-batch rewrites only the buckets it touches (see
-:mod:`dropzone.operators.upsert`).
+Both tables are Parquet partitioned by a hash bucket of their key. New
+rosters and observations are appended; a bucket is rewritten only when a
+stored row changes (see :mod:`dropzone.operators.upsert`).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dropzone.operators.upsert import merge_into
+from dropzone.operators.upsert import merge_into, upsert_rows
 from dropzone.plans.common import load
 from dropzone.session import new_output_dir, work_root
 from dropzone.sources.schemas import schema_of
@@ -54,7 +54,7 @@ def _bucket(col: str, buckets: int = BUCKETS) -> F.Column:
 def merge_roster_batch(spark: SparkSession, table: str, batch: DataFrame, run_id: str | None = None) -> bool:
     """Merge a delivered batch of roster rows into the keyed roster table."""
     b = batch.select(*schema_of("match_players").names).withColumn("bucket", _bucket("match_id"))
-    return merge_into(spark, table, b, ["match_id", "account_id"], ["bucket"], "replace", run_id)
+    return upsert_rows(spark, table, b, ["match_id", "account_id"], ["bucket"], run_id)
 
 
 def read_rosters(spark: SparkSession, table: str) -> DataFrame:
@@ -122,7 +122,7 @@ def merge_name_observations(spark: SparkSession, table: str, obs: DataFrame, run
     obs = obs.select("account_id", "match_id", "player_name", "seen_at").distinct().withColumn(
         "bucket", _bucket("account_id")
     )
-    merge_into(spark, log, obs.select(*OBSERVATIONS.names), ["account_id", "match_id"], ["bucket"], "replace")
+    upsert_rows(spark, log, obs.select(*OBSERVATIONS.names), ["account_id", "match_id"], ["bucket"])
     touched = obs.select("account_id").distinct()
     history_of_touched = (
         spark.read.schema(OBSERVATIONS).parquet(log).join(touched, "account_id", "left_semi").drop("bucket")

@@ -1,3 +1,4 @@
+import glob
 import os
 
 import pytest
@@ -44,6 +45,23 @@ def test_replace_merge_updates_in_place(spark, scratch):
     assert _read(spark, table) == [("A", 0, 0, 7), ("A", 2, 2, 1), ("B", 1, 1, 1)]
 
 
+def test_upsert_rewrites_only_partitions_with_changed_rows(spark, scratch):
+    table = os.path.join(scratch, "cells")
+
+    def upsert_cells(*rows):
+        upsert.upsert_rows(spark, table, _cells(spark, list(rows)), ["map_code", "cx", "cy"], ["map_code"])
+        return {(folder, f) for folder in "ABC" for f in glob.glob("*.parquet", root_dir=f"{table}/map_code={folder}")}
+
+    first = upsert_cells(("A", 0, 0, 2), ("B", 1, None, 1), ("C", 5, 5, 5))
+    again = upsert_cells(("A", 0, 0, 2), ("B", 1, None, 1), ("B", 1, None, 1))
+    assert again == first
+    after = upsert_cells(("A", 0, 0, 3), ("B", 1, None, 1), ("B", 2, 2, 2), ("C", 5, 5, 5))
+    assert {folder for folder, _ in first - after} == {"A"}
+    assert {folder for folder, _ in after - first} == {"A", "B"}
+    rows = {tuple(r) for r in upsert.read_merged(spark, table, CELLS).collect()}
+    assert rows == {("A", 0, 0, 3), ("B", 1, None, 1), ("B", 2, 2, 2), ("C", 5, 5, 5)}
+
+
 def test_merge_needs_partitions(spark, scratch):
     with pytest.raises(ValueError):
         upsert.merge_into(spark, os.path.join(scratch, "t"), _cells(spark, [("A", 0, 0, 1)]), ["map_code"], [])

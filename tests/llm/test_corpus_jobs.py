@@ -158,6 +158,33 @@ def test_licences_are_found_in_long_texts(spark):
     assert got == {(1, "MIT"), (2, "MIT")} | {(10 + i, "CC-BY-NC-4.0") for i in range(50)}
 
 
+def licenses_of(spark, texts, notices=None):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licenses(docs, license_scan.license_templates(spark, notices)).collect()
+    return [{r.license for r in found if r.doc_id == i} for i in range(len(texts))]
+
+
+GNU_HEADER = (
+    "This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {} License as\n"
+    " * published by the Free Software Foundation; either version {} of the License{}.\n"
+)
+LATER = ", or\n * (at your option) any later version"
+
+
+def test_related_licences_are_told_apart(spark):
+    expected = {
+        "It is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        GNU_HEADER.format("program", "General Public", "2", LATER): "GPL-2.0-or-later",
+        GNU_HEADER.format("program", "General Public", "3", ""): "GPL-3.0",
+        GNU_HEADER.format("library", "Lesser General Public", "3", LATER): "LGPL-3.0-or-later",
+        GNU_HEADER.format("library", "Lesser General Public", "2.1", LATER): "LGPL-2.1-or-later",
+        GNU_HEADER.format("program", "Affero General Public", "3", LATER): "AGPL-3.0-or-later",
+    }
+    assert licenses_of(spark, expected) == [{name} for name in expected.values()]
+    both = "\n".join(list(expected)[:3])
+    assert licenses_of(spark, [both]) == [{"GPL-2.0", "GPL-2.0-or-later", "GPL-3.0"}]
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     languages = queries.document_languages(spark, sf001).where("held_out").join(docs, "doc_id").toPandas()

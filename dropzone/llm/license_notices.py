@@ -117,6 +117,50 @@ _GNU = [
 ]
 _LATER = ["or later", "or any later version", "or (at your option) any later version"]
 
+# Other licences by the names that short notices use.
+_NAMES = {
+    "MIT": ["MIT"],
+    "ISC": ["ISC"],
+    "Zlib": ["zlib"],
+    "Unlicense": ["Unlicense"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"],
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache Software License, Version 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache Software License 2.0", "Apache 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License, Version 1.0", "Eclipse Public License v1.0", "Eclipse Public License 1.0", "EPL 1.0"],
+    "EPL-2.0": [
+        "Eclipse Public License, Version 2.0", "Eclipse Public License v. 2.0", "Eclipse Public License v2.0",
+        "Eclipse Public License 2.0", "EPL 2.0",
+    ],
+    "EUPL-1.2": ["European Union Public Licence, Version 1.2", "EUPL, Version 1.2", "EUPL 1.2"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic License, Version 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons CC0", "Creative Commons Zero"],
+}
+_CREATIVE_COMMONS = {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "BY-NC": ["Attribution-NonCommercial"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike"],
+    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
+}
+_VERBS = ["licensed", "released", "distributed", "available", "published", "provided"]
+
+
+def _named(name: str) -> list[str]:
+    """Short notices that name a licence; each has five words at least, so that it has a whole shingle."""
+    words = len(name.replace("-", " ").replace(".", " ").split())
+    if words >= 3:
+        return [f"{{{lead} {name}}}" for lead in ("under the", "terms of the")]
+    leads = [f"{verb} under the" for verb in _VERBS] + ["under the terms of the"]
+    return [f"{{{lead} {name} License}}" for lead in leads]
+
 
 def _bsd_notices() -> list[tuple[str, str]]:
     """Conditions of the BSD licences, with numbers and with other list signs."""
@@ -148,11 +192,22 @@ def _gnu_notices() -> list[tuple[str, str]]:
     return notices
 
 
+def _creative_commons_notices() -> list[tuple[str, str]]:
+    notices = []
+    for kind, names in _CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            license = f"CC-{kind}-{version}"
+            notices += [(license, f"{{{lead} CC {kind} {version}}}") for lead in ("under", "under a", "under the")]
+            for name in names:
+                leads = ("under a", "under the", "terms of the", "conditions of this")
+                notices += [(license, f"{{{lead} Creative Commons {name} {version}}}") for lead in leads]
+    return notices
+
+
 LICENSE_NOTICES = [
     *_TEXTS,
     *_bsd_notices(),
     *_gnu_notices(),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_creative_commons_notices(),
+    *((license, notice) for license, names in _NAMES.items() for name in names for notice in _named(name)),
 ]

@@ -11,6 +11,7 @@ The key also tells where in the text the template would begin. There it is
 compared exactly: the share of its shingles that occur must reach the least
 containment, and so must the phrases that tell the licence from its relatives.
 Where templates overlap, the one with the most shingles found counts alone.
+Tags of the form ``SPDX-License-Identifier: MIT`` are read as they stand.
 
 Everything runs in Spark's own expressions. The templates are a small fixed
 table, so their keys travel with the plan, and only windows that share a key
@@ -34,6 +35,9 @@ SHINGLE_WORDS = 5
 PART_CHARS = 60_000
 OVERLAP_CHARS = 4_000
 
+_SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
+SPDX_TAG = rf"(?i:SPDX-License-Identifier):[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
+
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
@@ -105,13 +109,24 @@ def _best_at_each_place(found: Column) -> Column:
     )
 
 
+def _tagged_licenses(docs: DataFrame) -> DataFrame:
+    """Licences ``(doc_id, license, containment, template)`` named in SPDX tags; exceptions after WITH are left out."""
+    tags = F.explode(F.regexp_extract_all("text", F.lit(SPDX_TAG), F.lit(1))).alias("tag")
+    named = F.regexp_replace("tag", r"[ \t]WITH[ \t]+\S+", "")
+    names = docs.select("doc_id", tags).select("doc_id", F.explode(F.split(named, r"[ \t()]+(?:(?:AND|OR)[ \t(]+)?")).alias("name"))
+    name = F.regexp_replace(F.regexp_replace(F.regexp_replace("name", r"^\(+|[.:)-]+$", ""), r"\+$", "-or-later"), "-only$", "")
+    return names.select("doc_id", name.alias("license"), F.lit(1.0).alias("containment"), F.lit(-1).alias("template")).where(
+        "license != ''"
+    )
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
     """Licences found in the whole texts of ``docs``: ``(doc_id, license, containment, notices)``.
 
     One row per document and licence of which a template's shingles occur with
-    at least the share ``least`` in one place;
+    at least the share ``least`` in one place, or which an SPDX tag names;
     ``containment`` is the largest such share and ``notices`` the number of
-    templates found. At each place only the best
+    templates found, where all tags count as one. At each place only the best
     template counts. Null and empty texts and texts without a notice give no
     row. Repeated rows count as one document; other columns are ignored.
     """
@@ -180,6 +195,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) ->
     )
     return (
         best.select("doc_id", "license", "containment", "template")
+        .union(_tagged_licenses(docs))
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.count_distinct("template").alias("notices"))
     )

@@ -185,6 +185,40 @@ def test_related_licences_are_told_apart(spark):
     assert licenses_of(spark, [both]) == [{"GPL-2.0", "GPL-2.0-or-later", "GPL-3.0"}]
 
 
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """* Neither the name of Example Ltd. nor the names of its contributors may be used to
+  endorse or promote products derived from this software without specific prior written permission.
+"""
+
+
+def test_common_licences_are_found_in_their_usual_wordings(spark):
+    # made-up notices
+    expected = {
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
+        "To the extent possible under law, Ann has waived all copyright and related or neighboring rights to this map.": {"CC0-1.0"},
+        "The photos are available under a Creative Commons Attribution-ShareAlike 4.0 licence.": {"CC-BY-SA-4.0"},
+        "Text under CC BY-SA 3.0, see below": {"CC-BY-SA-3.0"},
+        "made available under the terms of the Eclipse Public License v. 2.0 which is here": {"EPL-2.0"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "This tool is distributed under the MIT licence.": {"MIT"},
+        BSD_CONDITIONS: {"BSD-2-Clause"},
+        BSD_CONDITIONS + BSD_NAMES: {"BSD-3-Clause"},
+        "// SPDX-License-Identifier: MIT\nint x;": {"MIT"},
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */": {"GPL-2.0", "BSD-3-Clause"},
+        "# SPDX-License-Identifier: LGPL-2.1+": {"LGPL-2.1-or-later"},
+        "The licence of a driver can be lost; the public has a right to know which version.": set(),
+    }
+    assert licenses_of(spark, expected) == list(expected.values())
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     languages = queries.document_languages(spark, sf001).where("held_out").join(docs, "doc_id").toPandas()

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from dropzone.llm.license_notices import LICENSE_NOTICES
 from dropzone.llm.tables import materialize
 
-BANDS = 7
+BANDS = 12
 SHINGLE_WORDS = 5
 # Long texts are cut into parts of this many characters; each also sees the beginning of the next.
 PART_CHARS = 60_000
@@ -66,8 +66,8 @@ def window_keys(shingles: Column, at: Column) -> Column:
     first, second = F.get(shingles, at), F.get(shingles, at + 1)
     own, following = F.struct(first.alias("key"), at.alias("place")), F.struct(second.alias("key"), (at + 1).alias("place"))
     picks = [
-        F.when(second.bitwiseXOR(F.lit(order)) < first.bitwiseXOR(F.lit(order)), following).otherwise(own)
-        for order in [(band * 0x9E3779B97F4A7C15 + 0x7F4A7C15) % (1 << 63) for band in range(1, BANDS + 1)]
+        F.when(F.xxhash64(second, F.lit(band)) < F.xxhash64(first, F.lit(band)), following).otherwise(own)
+        for band in range(BANDS)
     ]
     return F.array_distinct(F.when(second.isNull(), F.array(own)).otherwise(F.array(*picks)))
 

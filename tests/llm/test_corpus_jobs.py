@@ -219,6 +219,12 @@ def test_common_licences_are_found_in_their_usual_wordings(spark):
     assert licenses_of(spark, expected) == list(expected.values())
 
 
+def test_notices_of_one_shingle_are_found_inside_texts(spark):
+    notices = [(f"L{i}", f"made up notice number n{i}") for i in range(20)]
+    texts = [f"{text(i)} {notices[i % 20][1]} {text(i + 70)}" for i in range(300)]
+    assert licenses_of(spark, texts, notices) == [{f"L{i % 20}"} for i in range(300)]
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     languages = queries.document_languages(spark, sf001).where("held_out").join(docs, "doc_id").toPandas()

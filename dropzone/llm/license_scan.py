@@ -33,7 +33,8 @@ BANDS = 12
 SHINGLE_WORDS = 5
 # Long texts are cut into parts of this many characters; each also sees the beginning of the next.
 PART_CHARS = 60_000
-OVERLAP_CHARS = 4_000
+# Characters that a word takes at most on average, with the blanks and comment signs around it.
+WORD_CHARS = 20
 
 _SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
 SPDX_TAG = rf"(?i:SPDX-License-Identifier):[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
@@ -141,7 +142,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) ->
     starts = F.sequence(F.lit(1), F.greatest(F.char_length("text"), F.lit(1)), F.lit(PART_CHARS))
     parts = docs.where("text is not null").select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     parts = parts.select("doc_id", "row", "text", F.explode(starts).alias("start"))
-    part = F.substring(F.col("text"), F.col("start"), F.lit(PART_CHARS + OVERLAP_CHARS))
+    part = F.substring(F.col("text"), F.col("start"), F.lit(PART_CHARS + (reach + SHINGLE_WORDS) * WORD_CHARS))
     # notices that begin behind a part's own characters belong to the next part
     own = F.when(
         F.char_length("text") >= F.col("start") + PART_CHARS,

@@ -225,6 +225,12 @@ def test_notices_of_one_shingle_are_found_inside_texts(spark):
     assert licenses_of(spark, texts, notices) == [{f"L{i % 20}"} for i in range(300)]
 
 
+def test_a_long_licence_is_found_across_the_parts_of_a_text(spark):
+    licence = " ".join(f"clause{i}" for i in range(2_000))
+    texts = ["x " * (license_scan.PART_CHARS // 2 - before) + licence for before in (1, 4_000, 8_000)]
+    assert licenses_of(spark, texts, [("Long", licence)]) == [{"Long"}] * 3
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     languages = queries.document_languages(spark, sf001).where("held_out").join(docs, "doc_id").toPandas()

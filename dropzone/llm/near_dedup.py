@@ -24,6 +24,7 @@ than a block is dealt out as pairs of blocks.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,8 @@ from dropzone.llm.tables import materialize
 from dropzone.llm.words import mix64, shingle_sets
 from dropzone.operators.graph import connected_components
 
-# 28 bands of 6 bins: a pair at similarity 0.85 shares no band with probability 3e-6.
-BANDS = 28
+# Bands of 6 bins, as many as it takes that a pair at the least similarity shares none with at most this probability.
+MISSED = 2e-6
 BAND_ROWS = 6
 # Shingles and documents that meet in one block of a family.
 BLOCK_SHINGLES = 2_000_000
@@ -46,7 +47,13 @@ BLOCK_DOCUMENTS = 8_192
 BROADCAST_DOCUMENTS = 2_000_000
 
 
-def band_keys(shingles: np.ndarray, bands: int = BANDS, rows: int = BAND_ROWS) -> np.ndarray:
+def band_count(percent: int) -> int:
+    """Bands that find pairs of at least ``percent`` per cent similarity: 28 for 85, 44 for 80."""
+    shared = min(max(percent, 60), 99) / 100  # below 60 per cent the tables of bins would grow too large
+    return math.ceil(math.log(MISSED) / math.log1p(-(shared**BAND_ROWS)))
+
+
+def band_keys(shingles: np.ndarray, bands: int, rows: int = BAND_ROWS) -> np.ndarray:
     """Band keys of a sorted, non-empty set of shingle hashes."""
     edges, order = _bins(bands * rows)
     at = np.searchsorted(shingles, edges)
@@ -76,13 +83,13 @@ def _bins(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _BIN_TABLES[n]
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, bands = [], [], []
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             digests.append(hashlib.md5(shingles.tobytes()).digest() if len(shingles) else None)
-            bands.append(band_keys(shingles) if len(shingles) else None)
+            bands.append(band_keys(shingles, n_bands) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -168,9 +175,10 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     row without ``doc_id`` stays alone with a null ``component_id`` and is
     kept. Other columns are ignored.
     """
+    n_bands = band_count(percent)
     signed = materialize(
         docs.select("doc_id", "text").mapInArrow(
-            _signatures, "doc_id long, n_shingles long, set_digest binary, bands array<long>"
+            lambda batches: _signatures(batches, n_bands), "doc_id long, n_shingles long, set_digest binary, bands array<long>"
         ),
         "near-signatures",
     )

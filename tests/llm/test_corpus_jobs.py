@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dropzone.llm import exact_dedup, license_scan, mixing, near_dedup, packing, quality, queries, sharding, vector_topk, warc
 from dropzone.llm.tables import DOCUMENT_SCHEMA
 
@@ -53,6 +54,14 @@ def test_near_groups_of_a_family_larger_than_a_block(docs, monkeypatch):
     assert by_id(near_dedup.near_groups(docs), "component_id")[3] == (1,)
 
 
+def test_the_pipeline_drops_copies_that_are_similar_by_80_per_cent(spark):
+    words = text(0, 100).split()
+    words[30], words[60] = "other", "words"  # 86 of 106 shingles are shared
+    docs = spark.createDataFrame([(1, text(0, 100)), (2, " ".join(words))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert [near_dedup.band_count(percent) for percent in (85, 80)] == [28, 44]
+
+
 def test_exact_groups(spark, docs, scratch):
     docs.union(docs.where("doc_id = 7")).write.parquet(f"{scratch}/docs")
     found = by_id(exact_dedup.exact_groups(spark, f"{scratch}/docs"), "keep_id", "group_size", "kept", "digest")

@@ -30,8 +30,9 @@ from dropzone.llm.tables import materialize, small_side
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
-# Bytes of records, evenly spaced over an archive, from which its dictionary is built.
+# Bytes of records, evenly spaced over an archive in pieces, from which its dictionary is built.
 SAMPLE_BYTES = 2 << 20
+PIECE_BYTES = 8 << 10
 # Uncompressed bytes of one archive; a task holds one archive at a time.
 ARCHIVE_BYTES = 32 << 20
 LEVEL = 3
@@ -68,9 +69,10 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, digest: st
 
 
 def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
-    """Dictionary from evenly spaced records; None when there are too few to learn from."""
+    """Dictionary from evenly spaced pieces of the records; None when there is too little to learn from."""
     step = max(1, sum(map(len, records)) // SAMPLE_BYTES)
-    samples = [r[: DICTIONARY_BYTES] for r in records[::step]]
+    pieces = [(record, at) for record in records for at in range(0, len(record), PIECE_BYTES)]
+    samples = [record[at : at + PIECE_BYTES] for record, at in pieces[::step]]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8)
     except zstandard.ZstdError:

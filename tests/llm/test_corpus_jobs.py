@@ -157,6 +157,12 @@ def test_archives_round_trip(spark, scratch):
         assert got.payload == (body if first == page_id else None)
 
 
+def test_a_few_large_pages_give_a_dictionary():
+    # made-up pages
+    pages = ["".join(f"<li class='row'>{i * k % 9973} of page {k}</li>" for i in range(12_000)).encode() for k in range(1, 5)]
+    assert min(map(len, pages)) > 400_000 and warc.build_dictionary(pages)
+
+
 def test_licences_are_found_in_long_texts(spark):
     notice = license_scan.LICENSE_NOTICES[2][1]
     changed = notice.replace("sublicense", "lend")

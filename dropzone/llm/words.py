@@ -68,19 +68,35 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(data: np.ndarray, start: int, end: int) -> int:
-    """End of the next piece of a row: after a separator, or ``end`` when the rest fits."""
+    """End of the next piece of a row: after a separator, ``end`` when the rest fits, ``start`` before a longer word."""
     stop = min(end, start + PIECE_BYTES)
     if stop == end:
         return end
     at = np.flatnonzero(_tables()[1][data[start:stop]])
-    return start + int(at[-1]) + 1 if len(at) else stop
+    return start + int(at[-1]) + 1 if len(at) else start
+
+
+def _long_word(data: np.ndarray, start: int, end: int) -> tuple[np.ndarray, int]:
+    """Hash of the word at ``start``, taken piece by piece, and the word's end."""
+    values, separator, powers, inverse = _tables()
+    total, factor, at, ended = 0, 1, start, False
+    while at < end and not ended:
+        piece = data[at : min(end, at + PIECE_BYTES)]
+        stops = np.flatnonzero(separator[piece])
+        ended = len(stops) > 0
+        piece = piece[: stops[0]] if ended else piece
+        if len(piece):
+            part = (values[piece] * powers[: len(piece)]).sum(dtype=np.uint64)
+            total += int(part) * int(inverse[0]) * factor
+            factor = factor * int(powers[len(piece) - 1]) % (1 << 64)
+            at += len(piece)
+    return mix64(np.array([(total + at - start) % (1 << 64)], np.uint64)), at
 
 
 def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every word of a string column and the word offsets of its rows.
 
-    Row ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``. A single
-    word longer than ``PIECE_BYTES`` is hashed as several words.
+    Row ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``.
     """
     data, rows = string_bytes(column)
     hashes, counts = [np.empty(0, np.uint64)], np.zeros(len(rows), np.int64)
@@ -91,6 +107,11 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             stop, breaks = int(rows[last]), np.maximum(rows[row : last + 1] - at, 0)
         else:  # a part of one long row
             stop, breaks = _cut(data, at, int(rows[row + 1])), np.zeros(1, np.int64)
+            if stop == at:
+                word, at = _long_word(data, at, int(rows[row + 1]))
+                hashes.append(word)
+                counts[row + 1] += 1
+                stop = at
             last = row + (stop == rows[row + 1])
         if stop > at:
             words, starts = _hash_piece(data[at:stop], breaks)

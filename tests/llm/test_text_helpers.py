@@ -24,10 +24,12 @@ def plain_sets(texts):
 
 def test_shingle_sets_match_plain_python_whatever_the_piece_size(monkeypatch):
     texts = TEXTS + ["word " * 300 + "End"] * 2 + ["Word " * 300 + "end"]
+    texts += ["x" * 64, "a " + "Long" * 100 + " b c d e f", "", "y" * 128 + " z", "y" * 129]
+    same = len(TEXTS) + 1
     column = pa.array(["cut off", *texts]).slice(1)
     whole = list(words.shingle_sets(column))
     assert [len(s) for s in whole] == [len(s) for s in plain_sets(texts)]
-    assert (whole[-1] == whole[-2]).all()
+    assert (whole[same] == whole[same + 1]).all()
     monkeypatch.setattr(words, "PIECE_BYTES", 64)
     words._tables.cache_clear()
     pieces = list(words.shingle_sets(column))

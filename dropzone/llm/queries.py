@@ -14,8 +14,10 @@ from dropzone.llm import (
     packing,
     quality,
     sharding,
+    text_rules,
     vector_topk,
     warc,
+    whitening,
 )
 from dropzone.llm.tables import id_fold, read_corpus_table, working_path
 from dropzone.sources.tables import table_path
@@ -90,3 +92,15 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group of equal texts of every document, kept by a stream over the document files."""
     groups = exact_dedup.exact_groups(spark, table_path(root, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """First four whitened components of every embedding."""
+    return whitening.whiten_embeddings(read_corpus_table(spark, root, "embeddings"), components=4)
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rule counts and verdict of every document, learned from the labels outside the held-out quarter."""
+    docs = read_corpus_table(spark, root, "documents")
+    verdict = text_rules.learn_verdict(docs, quality.training_labels(read_corpus_table(spark, root, "labels")))
+    return text_rules.judge_documents(docs, verdict)

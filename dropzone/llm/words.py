@@ -1,7 +1,7 @@
 """Word and shingle hashes of whole Arrow string columns, computed with numpy.
 
-A word is a run of bytes other than space and tab to carriage return, with
-A-Z lower-cased. Its 64-bit hash is a polynomial over random byte values, so
+A word is a run of bytes other than space and tab to carriage return, by
+default with A-Z lower-cased. Its 64-bit hash is a polynomial over random byte values, so
 the hashes of all words of a batch come from one running sum instead of a
 Python loop over words.
 """
@@ -29,9 +29,9 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Byte values (A-Z as a-z), separator flags, powers of the base and of its inverse."""
-    values = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[65:91] = values[97:123]
+    """Byte values (without and with A-Z as a-z), separator flags, powers of the base and of its inverse."""
+    values = np.tile(mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)), (2, 1))
+    values[1, 65:91] = values[1, 97:123]
     separator = np.zeros(256, bool)
     separator[[32, *range(9, 14)]] = True
     n = PIECE_BYTES + 1
@@ -40,7 +40,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return values, separator, powers, inverse
 
 
-def _hash_piece(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_piece(data: np.ndarray, breaks: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and start offsets of the words in ``data``; a word never crosses an offset in ``breaks``."""
     values, separator, powers, inverse = _tables()
     inside = ~separator[data]
@@ -54,7 +54,7 @@ def _hash_piece(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     follows[:-1] = ~(inside[1:] & before[1:])
     ends = np.flatnonzero(inside & follows)
     running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * powers[: len(data)], out=running[1:])
+    np.cumsum(values[int(lower)][data] * powers[: len(data)], out=running[1:])
     hashes = (running[ends + 1] - running[starts]) * inverse[starts]
     return mix64(hashes + (ends - starts + 1).astype(np.uint64)), starts
 
@@ -76,7 +76,7 @@ def _cut(data: np.ndarray, start: int, end: int) -> int:
     return start + int(at[-1]) + 1 if len(at) else start
 
 
-def _long_word(data: np.ndarray, start: int, end: int) -> tuple[np.ndarray, int]:
+def _long_word(data: np.ndarray, start: int, end: int, lower: bool) -> tuple[np.ndarray, int]:
     """Hash of the word at ``start``, taken piece by piece, and the word's end."""
     values, separator, powers, inverse = _tables()
     total, factor, at, ended = 0, 1, start, False
@@ -86,17 +86,18 @@ def _long_word(data: np.ndarray, start: int, end: int) -> tuple[np.ndarray, int]
         ended = len(stops) > 0
         piece = piece[: stops[0]] if ended else piece
         if len(piece):
-            part = (values[piece] * powers[: len(piece)]).sum(dtype=np.uint64)
+            part = (values[int(lower)][piece] * powers[: len(piece)]).sum(dtype=np.uint64)
             total += int(part) * int(inverse[0]) * factor
             factor = factor * int(powers[len(piece) - 1]) % (1 << 64)
             at += len(piece)
     return mix64(np.array([(total + at - start) % (1 << 64)], np.uint64)), at
 
 
-def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every word of a string column and the word offsets of its rows.
 
-    Row ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``.
+    Row ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``. With
+    ``lower``, A-Z count as a-z.
     """
     data, rows = string_bytes(column)
     hashes, counts = [np.empty(0, np.uint64)], np.zeros(len(rows), np.int64)
@@ -108,13 +109,13 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         else:  # a part of one long row
             stop, breaks = _cut(data, at, int(rows[row + 1])), np.zeros(1, np.int64)
             if stop == at:
-                word, at = _long_word(data, at, int(rows[row + 1]))
+                word, at = _long_word(data, at, int(rows[row + 1]), lower)
                 hashes.append(word)
                 counts[row + 1] += 1
                 stop = at
             last = row + (stop == rows[row + 1])
         if stop > at:
-            words, starts = _hash_piece(data[at:stop], breaks)
+            words, starts = _hash_piece(data[at:stop], breaks, lower)
             hashes.append(words)
             owner = np.searchsorted(rows, starts + at, side="right")
             counts += np.bincount(owner, minlength=len(rows))[: len(rows)]

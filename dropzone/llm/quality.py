@@ -233,8 +233,8 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = KEEP_
     if len(model.chance) == 1 and not model.weights.any():
         return docs
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(text_statistics(texts)))
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(text_statistics(batch.column("text"))) >= least))
 
-    return docs.where(score(F.col("text")) >= least)
+    return docs.mapInArrow(good, docs.schema)

@@ -7,9 +7,11 @@ A feature is the share of an n-gram among all of the text's n-grams of its
 kind, so scoring a text is an average of learned weights, taken in Arrow
 batches without a shuffle.
 
-The regression learns from a bounded number of labelled documents. A separate
-third of them turns its scores into chances with a one-dimensional logistic
-fit. The model's size does not depend on the corpus.
+The regression learns from a bounded number of labelled documents. Each of a
+few tasks fits a share of them and the weights are averaged, so the fit is one
+job that survives lost executors. A separate third of the labelled documents
+turns scores into chances with a one-dimensional logistic fit. The model's size
+does not depend on the corpus.
 """
 
 from __future__ import annotations
@@ -18,9 +20,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 LEAST_CHANCE = 0.5
 # Labelled documents that the verdict is learned from, chosen by a hash of their ids.
-TRAINING_DOCUMENTS = 10_000
+TRAINING_DOCUMENTS = 9_000
+# Documents that one task fits.
+TASK_DOCUMENTS = 2_000
 WINDOW_WORDS = 8
 RUN_CHARACTERS = 4
 # Buckets of word n-grams, and as many of character n-grams.
@@ -40,6 +43,7 @@ BUCKET_BITS = 14
 # Characters of a text whose n-grams are hashed at once.
 PIECE_CHARACTERS = 1 << 20
 PENALTY = 0.01
+STEPS = 120
 
 _SPACE = " \t\n\v\f\r"
 _SYMBOLS = [ord(c) for c in "#*$%&|<>"]
@@ -110,7 +114,7 @@ def _texts(column: pa.Array) -> Iterator[tuple[np.ndarray, str]]:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(y, calibrates, buckets, shares)`` of labelled texts."""
+    """``(y, task, buckets, shares)`` of labelled texts."""
     for batch in batches:
         buckets, shares = [], []
         for words, text in _texts(batch.column("text")):
@@ -118,14 +122,46 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in character_buckets(text):
                 found[1] += np.bincount(piece, minlength=1 << BUCKET_BITS)
             whole = np.concatenate([part / max(part.sum(), 1) for part in found])
-            buckets.append(np.flatnonzero(whole))
-            shares.append(whole[buckets[-1]])
+            buckets.append(np.flatnonzero(whole).astype(np.int32))
+            shares.append(whole[buckets[-1]].astype(np.float32))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("y"), batch.column("calibrates"), pa.array(buckets, pa.list_(pa.int64())), pa.array(shares, pa.list_(pa.float64()))],
-            names=["y", "calibrates", "buckets", "shares"],
+            [batch.column("y"), batch.column("task"), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
+            names=["y", "task", "buckets", "shares"],
         )
 
 
+def logistic_weights(y: np.ndarray, columns: np.ndarray, values: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
+    """Weights of a logistic regression on sparse features (value at row and column), the constant last.
+
+    Features are scaled to the same size first, and large weights are
+    penalised. Takes a fixed number of steps of the Adam method over all rows.
+    """
+    scale = np.sqrt(np.bincount(columns, values.astype(float) ** 2, width) / len(y))
+    values = values / scale[columns]
+    weights, mean, square = np.zeros((3, width + 1))
+    for step in range(1, STEPS + 1):
+        scores = np.bincount(rows, weights[columns] * values, len(y)) + weights[-1]
+        wrong = (1 / (1 + np.exp(-np.clip(scores, -500, 500))) - y) / len(y)
+        slope = np.append(np.bincount(columns, wrong[rows] * values, width) + PENALTY * weights[:-1], wrong.sum())
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        weights -= 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    weights[:-1] /= np.where(scale > 0, scale, 1)
+    return weights
+
+
+def _fit_share(share: pd.DataFrame) -> pd.DataFrame:
+    """Weights from one task's labelled texts, times their number."""
+    lengths = share["buckets"].map(len)
+    weights = logistic_weights(
+        share["y"].to_numpy(),
+        np.concatenate(share["buckets"].to_list()).astype(np.int64),
+        np.concatenate(share["shares"].to_list()),
+        np.repeat(np.arange(len(share)), lengths),
+        2 << BUCKET_BITS,
+    )
+    return pd.DataFrame({"n": [len(share)], "weights": [(weights * len(share)).tobytes()]})
+
+
 @dataclass
 class TextVerdict:
     """Weights of all buckets, words first, and the fit that turns a score into a chance."""
@@ -159,33 +195,37 @@ def learn_verdict(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
         .agg(F.max("quality").cast("double").alias("y")),
         "known-labels",
     )
-    total = max(known.count(), 1)
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < min(1.0, documents / total) * (1 << 20)
-    sample = known.where(chosen).withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(3)) == 0)
+    total = known.count()
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < min(1.0, documents / max(total, 1)) * (1 << 20)
+    tasks = -(-2 * min(documents, total) // (3 * TASK_DOCUMENTS)) or 1
+    # every third document calibrates, the others are dealt to the tasks
+    dealt = F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(3 * tasks))
+    sample = known.where(chosen).withColumn("task", F.when(dealt < tasks, -1).otherwise(dealt % tasks))
     # the sample is bounded, so it may be broadcast
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "y", "calibrates")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "y", "task")
     rows = materialize(
-        labelled.mapInArrow(_features, "y double, calibrates boolean, buckets array<long>, shares array<double>"), "text-features"
+        labelled.mapInArrow(_features, "y double, task long, buckets array<int>, shares array<float>"), "text-features"
     )
-    ones = rows.groupBy("calibrates").agg(F.avg("y"), F.count("*")).collect()  # two rows
+    calibrates = F.col("task") < 0
+    ones = rows.groupBy(calibrates).agg(F.avg("y"), F.count("*")).collect()  # two rows
     if len(ones) < 2 or any(share in (0, 1) for _, share, _ in ones):
         share = np.average([r[1] for r in ones], weights=[r[2] for r in ones]) if ones else 1.0
         share = float(np.clip(share, 1e-9, 1 - 1e-9))
         return TextVerdict(np.zeros(2 << BUCKET_BITS), 0.0, float(np.log(share / (1 - share))))
-    vector = F.udf(lambda buckets, shares: Vectors.sparse(2 << BUCKET_BITS, buckets, shares), VectorUDT())
-    features = rows.select("y", "calibrates", vector("buckets", "shares").alias("features"))
-    fit = LogisticRegression(labelCol="y", regParam=PENALTY, maxIter=50).fit(features.where("not calibrates"))
-    weights = fit.coefficients.toArray()
+    fitted = rows.where(~calibrates).groupBy("task").applyInPandas(_fit_share, "n long, weights binary").collect()  # a row for each task
+    weights = sum(np.frombuffer(r.weights) for r in fitted)[:-1] / sum(r.n for r in fitted)
 
-    def raw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [weights[np.array(b.as_py(), int)] @ np.array(s.as_py()) for b, s in zip(batch.column("buckets"), batch.column("shares"))]
+            pairs = zip(batch.column("buckets"), batch.column("shares"))
+            scores = [weights[b.values.to_numpy()] @ s.values.to_numpy() if len(b) else 0.0 for b, s in pairs]
             yield pa.RecordBatch.from_arrays([batch.column("y"), pa.array(scores, pa.float64())], names=["y", "score"])
 
-    scored = rows.where("calibrates").mapInArrow(raw, "y double, score double")
-    line = F.udf(lambda score: Vectors.dense([score]), VectorUDT())
-    chance = LogisticRegression(labelCol="y", regParam=1e-3, maxIter=50).fit(scored.select("y", line("score").alias("features")))
-    return TextVerdict(weights, float(chance.coefficients[0]), float(chance.intercept))
+    # at most a third of the bounded sample, two numbers each
+    y, scores = rows.where(calibrates).mapInArrow(scored, "y double, score double").toPandas().to_numpy().T
+    middle = scores.mean()
+    slope, shift = logistic_weights(y, np.zeros(len(y), int), scores - middle, np.arange(len(y)), 1)
+    return TextVerdict(weights, float(slope), float(shift - slope * middle))
 
 
 def base_failed(counts: dict[str, Column]) -> Column:

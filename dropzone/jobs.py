@@ -6,7 +6,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropzone.plans import activity, graphs, heat_files, heat_maps, keyed_tables, kills, match_play, matches, models, players, quality, standin, telemetry
+from dropzone.plans import (
+    activity,
+    contests,
+    graphs,
+    heat_files,
+    heat_maps,
+    hotspots,
+    keyed_tables,
+    kills,
+    landings,
+    match_play,
+    matches,
+    models,
+    players,
+    quality,
+    standin,
+    telemetry,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +31,11 @@ Job = Callable[[SparkSession, str], DataFrame]
 def catalogue() -> dict[str, Job]:
     """Every batch job of the library by name."""
     out: dict[str, Job] = {}
-    for module in (heat_maps, heat_files, standin, kills, matches, match_play, players, activity, telemetry, quality, keyed_tables, graphs, models):
+    modules = (
+        heat_maps, heat_files, hotspots, standin, kills, matches, match_play, landings, contests, players, activity,
+        telemetry, quality, keyed_tables, graphs, models,
+    )
+    for module in modules:
         for name in getattr(module, "JOBS", ()):
             out[name] = getattr(module, name)
     return out

@@ -6,8 +6,11 @@ that has any, from four characters down to one. Words are runs of letters in
 lower case; n-grams see where a word begins and ends.
 
 The model counts words of a bounded number of training texts per language,
-chosen by a hash of their ids; its size does not grow with the corpus. Scoring
-is one pass over the texts without a shuffle.
+chosen by a hash of their ids, and keeps those that are frequent enough in some
+language. A language can have no more of these than the least frequency allows,
+so the model grows with the number of languages and not with the corpus, and no
+language takes room from another. Scoring is one pass over the texts without a
+shuffle.
 """
 
 from __future__ import annotations
@@ -29,7 +32,8 @@ from dropzone.llm.words import mix64
 # Training texts for each language, chosen by hash.
 TEXTS_PER_LANGUAGE = 1_500
 ORDERS = (4, 3, 2, 1)
-TABLE_BITS = 17
+# Share of a language's words, or n-grams of one length, from which on one is kept; it must also occur twice.
+LEAST_SHARE = 1e-5
 # Characters scored at once.
 PIECE_CHARS = 1 << 20
 UNKNOWN = "und"
@@ -77,33 +81,55 @@ def word_grams(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, order:
     return mix64(hashes), word
 
 
+@dataclass
+class GramTable:
+    """Log frequencies of the known words or n-grams of one length.
+
+    ``keys`` are sorted; the entries of key ``i`` are ``first[i]`` to
+    ``first[i + 1]``, one for each language that has it. ``base`` is what a
+    language without an entry adds, ``gain`` what an entry adds to that.
+    """
+
+    keys: np.ndarray
+    first: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
+    base: np.ndarray
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each hash among the keys, and whether it is known."""
+        if not len(self.keys):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return at, self.keys[at] == hashes
+
+    def add_up(self, at: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Weighted log frequencies of the keys at ``at``, summed for each language."""
+        count = self.first[at + 1] - self.first[at]
+        entry = np.repeat(self.first[at] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return weight.sum() * self.base + np.bincount(self.language[entry], self.gain[entry] * np.repeat(weight, count), len(self.base))
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and n-grams by language, in hash tables of fixed size."""
+    """Tables of words (order 0) and of n-grams by their length."""
 
     languages: list[str]
-    keys: dict[int, np.ndarray]
-    weights: dict[int, np.ndarray]
-
-    def look_up(self, order: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Slot of each hash in the table of one order (0: words), and whether it is known."""
-        slot = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        return slot, self.keys[order][slot] == hashes
+    tables: dict[int, GramTable]
 
     def evidence(self, text: str) -> tuple[np.ndarray, int]:
         """Summed log frequencies for each language and the number of scored words."""
         values, starts, ends, hashes = split_words(text)
-        slot, known = self.look_up(0, hashes)
-        total, scored = self.weights[0][slot[known]].sum(axis=0, dtype=float), int(known.sum())
+        at, known = self.tables[0].look_up(hashes)
+        total, scored = self.tables[0].add_up(at[known], np.ones(known.sum())), int(known.sum())
         starts, ends = starts[~known], ends[~known]
         for order in ORDERS:
             if not len(starts):
                 break
             grams, word = word_grams(values, starts, ends, order)
-            slot, found = self.look_up(order, grams)
+            at, found = self.tables[order].look_up(grams)
             hits = np.bincount(word[found], minlength=len(starts))
-            share = 1 / hits[word[found]]
-            total += share @ self.weights[order][slot[found]]
+            total += self.tables[order].add_up(at[found], 1 / hits[word[found]])
             scored += int((hits > 0).sum())
             starts, ends = starts[hits == 0], ends[hits == 0]
         return total, scored
@@ -136,7 +162,7 @@ def fit_languages(docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> LanguageM
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, own in batch.groupby("lang")["text"]:
-                found: dict[int, list[np.ndarray]] = {order: [] for order in (0, *ORDERS)}
+                found = {order: [np.empty(0, np.uint64)] for order in (0, *ORDERS)}
                 for text in own:
                     for at in range(0, len(text), PIECE_CHARS):
                         values, starts, ends, hashes = split_words(text[at : at + PIECE_CHARS].lower()[:PIECE_CHARS])
@@ -148,31 +174,26 @@ def fit_languages(docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> LanguageM
                     yield pd.DataFrame({"lang": lang, "gram": order, "hash": unique.view(np.int64), "n": n})
 
     counts = sample.select("lang", "text").mapInPandas(count, "lang string, gram int, hash long, n long")
-    slots = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
-    seen = counts.groupBy("gram", "hash", "lang").agg(F.sum("n").alias("n"))
-    # of the hashes that fall into one slot, the most frequent takes it; single words are left to the n-grams
-    best = seen.groupBy("gram", "hash").agg(F.sum("n").alias("all")).where("all > 1").groupBy("gram", slots.alias("slot")).agg(
-        F.max(F.struct("all", "hash"))["hash"].alias("hash")
-    )
-    table = seen.join(best, ["gram", "hash"]).select("gram", "hash", "lang", "n").toPandas()  # bounded by the tables
-    return _language_model(table)
-
-
-def _language_model(table: pd.DataFrame) -> LanguageModel:
-    languages = sorted(table["lang"].unique())
-    column = table["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(int)
-    keys, weights = {}, {}
+    seen = counts.groupBy("lang", "gram", "hash").agg(F.sum("n").alias("n"))
+    seen = materialize(seen, "language-counts")
+    totals = seen.groupBy("lang", "gram").agg(F.sum("n").alias("total"))  # a row for each language and length
+    least = F.greatest(F.lit(2), F.col("total") * LEAST_SHARE)
+    frequent = seen.join(F.broadcast(totals), ["lang", "gram"]).where(F.col("n") >= least)
+    return _language_model(frequent.toPandas(), [r.lang for r in sizes.select("lang").orderBy("lang").collect()])
+
+
+def _language_model(counts: pd.DataFrame, languages: list[str]) -> LanguageModel:
+    numbers = {lang: i for i, lang in enumerate(languages)}
+    tables = {}
     for order in (0, *ORDERS):
-        own = (table["gram"] == order).to_numpy()
-        hashes = table["hash"].to_numpy(np.int64)[own].view(np.uint64)
-        slot = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        counts = np.zeros((1 << TABLE_BITS, len(languages)), np.float32)
-        np.add.at(counts, (slot, column[own]), table["n"].to_numpy(np.float32)[own])
-        keys[order] = np.zeros(1 << TABLE_BITS, np.uint64)
-        keys[order][slot] = hashes
-        total = counts.sum(axis=0) + 0.5 * max(len(np.unique(hashes)), 1)
-        weights[order] = np.log((counts + 0.5) / total)
-    return LanguageModel(languages, keys, weights)
+        own = counts[counts["gram"] == order]
+        hashes, language = own["hash"].to_numpy(np.int64).view(np.uint64), own["lang"].map(numbers).to_numpy(np.int64)
+        sort = np.argsort(hashes, kind="stable")
+        hashes, language, n = hashes[sort], language[sort], own["n"].to_numpy(float)[sort]
+        keys, first = np.unique(hashes, return_index=True)
+        total = np.bincount(language, n, len(languages)) + 0.5 * max(len(keys), 1)
+        tables[order] = GramTable(keys, np.append(first, len(hashes)), language, np.log((n + 0.5) / 0.5), np.log(0.5 / total))
+    return LanguageModel(languages, tables)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -181,7 +202,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``lang_pred`` is ``und`` with score 0 for texts that are null or have no
     letter. Repeated rows are answered one by one, other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # tables of fixed size
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded for each language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -139,17 +139,20 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) ->
     longest = templates.agg(F.max(F.size("shingles"))).first()[0] or 1
     reach = longest + longest // 4 + 2  # shingles from any place of a template to its ends, with words put in between
 
-    starts = F.sequence(F.lit(1), F.greatest(F.char_length("text"), F.lit(1)), F.lit(PART_CHARS))
-    parts = docs.where("text is not null").select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    parts = parts.select("doc_id", "row", "text", F.explode(starts).alias("start"))
-    part = F.substring(F.col("text"), F.col("start"), F.lit(PART_CHARS + (reach + SHINGLE_WORDS) * WORD_CHARS))
+    # cut each text once; a part goes on into those behind it, as far as a notice that begins in it may reach
+    beyond = (reach + SHINGLE_WORDS) * WORD_CHARS
+    texts = docs.where("text != ''").select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0)).alias("cut")
+    )
+    more = F.size("cut")
+    part = lambda i: F.substring(F.array_join(F.slice("cut", i, F.lit(2 + beyond // PART_CHARS)), ""), 1, PART_CHARS + beyond)
     # notices that begin behind a part's own characters belong to the next part
-    own = F.when(
-        F.char_length("text") >= F.col("start") + PART_CHARS,
-        F.size(text_words(F.substring(F.col("text"), F.col("start"), F.lit(PART_CHARS)))),
+    own = lambda i: F.when(i < more, F.size(text_words(F.element_at("cut", i))))
+    parts = texts.select(
+        "doc_id", "row", F.inline(F.transform(F.sequence(F.lit(1), more), lambda i: F.struct(i.alias("start"), own(i).alias("own"), part(i).alias("part"))))
     )
     # a generator's column is computed once, where a plain one would be repeated inside the filter
-    hashed = parts.select("doc_id", "row", "start", own.alias("own"), F.explode(F.array(text_shingles(part))).alias("shingles"))
+    hashed = parts.select("doc_id", "row", "start", "own", F.explode(F.array(text_shingles(F.col("part")))).alias("shingles"))
     # a key is one of its window's shingles, so only windows with a template's shingle can share one
     places = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1), lambda at: F.get(F.col("shingles"), at).isin(known))
     around = F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(F.greatest(at - 1, F.lit(0)), at))))

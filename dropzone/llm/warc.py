@@ -147,7 +147,8 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 100) -> Data
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
     with the smallest ``page_id`` becomes a response record and the others
     revisit records. A null payload is empty, a null address is replaced by the
-    page's id. Other columns are ignored.
+    page's id. Other columns are ignored. Only archives in the returned table
+    count: a task that was lost or repeated may leave others in the folder.
     """
     payload = F.coalesce("html", F.lit(""))
     known = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest"))
@@ -162,10 +163,12 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 100) -> Data
     system.create_dir(name)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, waiting, size = TaskContext.get().partitionId(), 0, [], 0
+        task, number, waiting, size = TaskContext.get(), 0, [], 0
+        # a repeated task may meet its rows in another order, so each attempt has files of its own
+        name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}"
 
         def flush() -> pa.RecordBatch:
-            path = f"{folder}/part-{part:05d}-{number:05d}.warc.zst"
+            path = f"{folder}/{name}-{number:05d}.warc.zst"
             written = write_archive(path, waiting, date)
             return pa.RecordBatch.from_pydict({"path": [path], "records": [len(waiting)], "bytes": [written]})
 

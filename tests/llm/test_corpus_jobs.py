@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dropzone.llm import exact_dedup, license_scan, mixing, near_dedup, packing, quality, queries, sharding, vector_topk, warc
+from dropzone.llm import exact_dedup, language_id, license_scan, mixing, near_dedup, packing, quality, queries, sharding, vector_topk, warc
 from dropzone.llm.tables import DOCUMENT_SCHEMA
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -260,3 +260,34 @@ def test_without_labels_every_document_stays(spark, docs):
     assert quality.keep_good_documents(docs, labels).count() == len(ROWS)
     assert isinstance(quality.score_quality(quality.document_statistics(docs), quality.fit_quality(
         quality.document_statistics(docs), labels)).toPandas(), pd.DataFrame)
+
+
+def test_languages_learned_from_empty_texts_and_from_many_languages(spark):
+    rng = np.random.default_rng(6)
+    # made-up languages, each with words of its own over the same letters
+    vocabularies = [["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(150)] for _ in range(60)]
+    rows = [(0, "", "none"), (1, " ", "none"), (2, None, "la00"), (3, "x", None)]
+    rows += [(10 + i, " ".join(rng.choice(vocabularies[i % 60], 120)), f"la{i % 60:02d}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(8)
+    model = language_id.fit_languages(docs.where("doc_id < 490"))
+    found = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify_languages(docs, model).collect()}
+    assert all(found[i][0] == lang for i, _, lang in rows if i >= 490)
+    assert found[0] == found[2] == ("und", 0.0)
+    empty = language_id.fit_languages(docs.where("doc_id < 2"))
+    assert len(language_id.identify_languages(docs, empty).collect()) == len(rows)
+    assert language_id.identify_languages(docs.limit(0), language_id.fit_languages(docs.limit(0))).count() == 0
+
+
+def test_licences_in_a_very_long_text(spark):
+    notice = "Licensed under the MIT License"
+    part = license_scan.PART_CHARS
+    filler = "word " * (part // 5)
+    texts = [filler * 3, filler[:-15] + notice + " " + filler * 2, filler * 250 + notice, ("é " * (part // 2))[:-20] + notice + " " + filler]
+    assert licenses_of(spark, texts) == [set(), {"MIT"}, {"MIT"}, {"MIT"}]
+
+
+def test_repeated_archive_tasks_leave_whole_archives(spark, scratch):
+    pages = spark.createDataFrame([(i, None, f"page {i}") for i in range(40)], "page_id long, url string, html string")
+    runs = [warc.archive_pages(order, f"{scratch}/same") for order in (pages, pages.orderBy(F.desc("page_id")))]
+    for archives in runs:  # the second run writes beside the first, not over it
+        assert sorted(r.page_id for r in warc.read_pages(archives).collect()) == list(range(40))

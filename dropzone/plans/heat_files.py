@@ -211,8 +211,8 @@ def daily_kill_heat(
     """Death heat per map and UTC day, saved partitioned by map and day.
 
     ``days`` (ISO dates) limits the run to those days; rerunning for a day
-    replaces only that day's partitions. A map without deaths left on such a
-    day has its partition overwritten with no rows.
+    replaces only that day's partitions. A map and day without deaths any more,
+    of those days or of all, has its partition overwritten with no rows.
     """
     kills = load(spark, root, "kill_events").select("match_id", "map_code", "victim_x", "victim_y", "event_ts")
     if days is not None:
@@ -225,9 +225,9 @@ def daily_kill_heat(
     heat = hm.daily_death_heat(kills, load(spark, root, "maps"))
     out = out_dir or new_output_dir(spark, "daily_kill_heat")
     emptied = []
-    if days is not None and fs.exists(spark, out):
+    if fs.exists(spark, out):
         heat = heat.persist()
-        before = read_results(spark, out, DAILY_HEAT).where(F.col("day").isin(days)).select("map_code", "day").distinct()
+        before = read_results(spark, out, DAILY_HEAT).where(F.col("day").isin(days) if days else F.lit(True)).select("map_code", "day").distinct()
         emptied = before.join(heat, ["map_code", "day"], "left_anti").collect()  # at most each map and day
     (
         heat.write.mode("overwrite")

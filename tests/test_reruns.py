@@ -76,3 +76,13 @@ def test_dense_tile_of_256_pixels(spark):
     )
     pixels = rasterize_tiles(cells, size=256).first().pixels
     assert pixels == [i % 255 + 1 if i % 5 else 0 for i in range(65_536)]
+
+
+def test_a_day_that_is_gone_from_the_input_leaves_the_daily_heat(spark, sf0001, scratch):
+    kills = spark.read.parquet(f"{sf0001}/kill_events.parquet")
+    day = kills.groupBy(F.to_date("event_ts").alias("day")).count().orderBy(F.desc("count")).first().day
+    copy_tables(spark, sf0001, f"{scratch}/all", kills)
+    copy_tables(spark, sf0001, f"{scratch}/rest", kills.where(F.to_date("event_ts") != F.lit(day)))
+    before = daily_kill_heat(spark, f"{scratch}/all", f"{scratch}/out").where(F.col("day") == F.lit(day)).count()
+    rerun = daily_kill_heat(spark, f"{scratch}/rest", f"{scratch}/out")
+    assert before > 0 and sorted(rerun.collect()) == sorted(daily_kill_heat(spark, f"{scratch}/rest").collect())

@@ -21,6 +21,7 @@ from dropzone.plans import (
     models,
     players,
     quality,
+    routes,
     standin,
     telemetry,
 )
@@ -32,7 +33,7 @@ def catalogue() -> dict[str, Job]:
     """Every batch job of the library by name."""
     out: dict[str, Job] = {}
     modules = (
-        heat_maps, heat_files, hotspots, standin, kills, matches, match_play, landings, contests, players, activity,
+        heat_maps, heat_files, hotspots, standin, kills, matches, match_play, landings, routes, contests, players, activity,
         telemetry, quality, keyed_tables, graphs, models,
     )
     for module in modules:

@@ -48,8 +48,13 @@ BROADCAST_DOCUMENTS = 2_000_000
 
 
 def band_count(percent: int) -> int:
-    """Bands that find pairs of at least ``percent`` per cent similarity: 28 for 85, 44 for 80."""
-    shared = min(max(percent, 60), 99) / 100  # below 60 per cent the tables of bins would grow too large
+    """Bands that find pairs of at least ``percent`` per cent similarity: 28 for 85, 44 for 80.
+
+    Raises an error below 60 per cent, where it would take too many.
+    """
+    if percent < 60:
+        raise ValueError("near duplicates need a similarity of at least 60 per cent")
+    shared = min(percent, 99) / 100
     return math.ceil(math.log(MISSED) / math.log1p(-(shared**BAND_ROWS)))
 
 

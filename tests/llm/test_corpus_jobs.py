@@ -60,6 +60,8 @@ def test_the_pipeline_drops_copies_that_are_similar_by_80_per_cent(spark):
     docs = spark.createDataFrame([(1, text(0, 100)), (2, " ".join(words))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
     assert [near_dedup.band_count(percent) for percent in (85, 80)] == [28, 44]
+    with pytest.raises(ValueError):
+        near_dedup.near_groups(docs, percent=59)
 
 
 def test_exact_groups(spark, docs, scratch):

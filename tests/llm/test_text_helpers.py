@@ -90,5 +90,5 @@ def test_statistics_of_odd_texts_are_finite():
 
 
 def test_texts_without_letters_have_no_language():
-    model = LanguageModel(["en"], {}, {})
+    model = LanguageModel(["en"], {})
     assert [model.predict(t) for t in (None, "", "12 %")] == [(UNKNOWN, 0.0)] * 3

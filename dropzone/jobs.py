@@ -19,11 +19,14 @@ from dropzone.plans import (
     match_play,
     matches,
     models,
+    nightly,
     players,
     quality,
+    replays,
     routes,
     standin,
     telemetry,
+    win_chances,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -34,7 +37,7 @@ def catalogue() -> dict[str, Job]:
     out: dict[str, Job] = {}
     modules = (
         heat_maps, heat_files, hotspots, standin, kills, matches, match_play, landings, routes, contests, players, activity,
-        telemetry, quality, keyed_tables, graphs, models,
+        telemetry, quality, keyed_tables, graphs, models, replays, nightly, win_chances,
     )
     for module in modules:
         for name in getattr(module, "JOBS", ()):

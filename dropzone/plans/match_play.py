@@ -234,9 +234,11 @@ TRACK_GAP_US = 600_000_000
 TRACK_BUCKET_US = 3_600_000_000
 
 
-def replay_tracks(spark: SparkSession, root: str) -> DataFrame:
+def replay_tracks(spark: SparkSession, root: str, matches: DataFrame | None = None) -> DataFrame:
     """Where each player was every ten seconds of a match, between samples at most ten minutes apart.
 
+    ``matches`` (``match_id``, ``started_at``) narrows the matches; it defaults to all.
+
     Samples are ordered within hours of match time. Each hour also sees the
     next hour's first ten minutes, which hold every sample that a line may
     lead to, so a player of a lobby that runs for weeks is spread over tasks.
@@ -245,7 +247,8 @@ def replay_tracks(spark: SparkSession, root: str) -> DataFrame:
     s = load(spark, root, "telemetry").where(F.col("event_type").isin(types) & F.col("account_id").isNotNull())
     s = s.select("match_id", "account_id", "event_id", "event_ts", F.col("location.x").alias("x"), F.col("location.y").alias("y"))
     s = s.where(_on_plane("x", "y") & (F.col("x") >= 0) & (F.col("y") >= 0))
-    s = join_match_slices(s, load(spark, root, "matches").select("match_id", "started_at"), "event_id")
+    matches = load(spark, root, "matches").select("match_id", "started_at") if matches is None else matches
+    s = join_match_slices(s, matches, "event_id")
     t = F.unix_micros("event_ts") - F.unix_micros("started_at")
     s = s.groupBy("match_id", "account_id", t.alias("t")).agg(F.min_by(F.struct("x", "y"), "event_id").alias("p"))
     hour = F.floor(F.col("t") / TRACK_BUCKET_US)

@@ -53,13 +53,14 @@ def utc_slot(col: str | Column, seconds: int) -> Column:
 def valid_json_object(col: str | Column) -> Column:
     """True when the whole text parses as one JSON object.
 
-    The parser stops behind the first value, so the text is checked inside an
-    array and inside an object: whatever follows the value breaks one of them.
+    The parser stops behind the first value, so the text becomes the first of
+    two array elements. The second, a hash of the text, is found at its place
+    only if nothing follows the object.
     """
     text = _c(col)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    closed = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
-    return F.coalesce(text.rlike(r"^\s*\{") & alone & closed, F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    closed = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]") == mark
+    return F.coalesce(text.rlike(r"^\s*\{") & closed, F.lit(False))
 
 
 def json_text(col: str | Column, path: str) -> Column:

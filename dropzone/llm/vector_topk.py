@@ -8,14 +8,13 @@ the block at once. The best rows are then picked from the most significant
 slice downward; rows that still tie at the end have equal scores, and the
 smallest ids among them are taken.
 
-Queries meet the index in blocks: each task scores one block of queries
-against one block of vectors and returns at most k rows for each query.
+The index is built once, in blocks. Queries travel to the blocks in groups: a
+task scores one group against one block and returns at most k rows for each
+query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +22,9 @@ from pyspark.sql import functions as F
 
 from dropzone.llm.tables import materialize
 
-BLOCK_VECTORS = 50_000
-BLOCK_QUERIES = 500
+# Bitmaps of one block of the index, and queries that meet it at once.
+BLOCK_BYTES = 4 << 20
+GROUP_QUERIES = 10_000
 
 
 def quantised(vector: Column, factor: int = 64) -> Column:
@@ -34,21 +34,26 @@ def quantised(vector: Column, factor: int = 64) -> Column:
     return F.when(finite & (F.size(vector) > 0), whole)
 
 
+def slice_bits(values: np.ndarray, bits: int) -> np.ndarray:
+    """Bitmaps ``(component, bit, word)`` of non-negative integers given as ``(row, component)``."""
+    padded = np.zeros((values.shape[1], -(-len(values) // 64) * 64), np.uint64)
+    padded[:, : len(values)] = values.T
+    planes = [np.packbits((padded >> np.uint64(b) & np.uint64(1)).astype(bool), axis=1, bitorder="little") for b in range(bits)]
+    return np.stack(planes, axis=1).view(np.uint64)
+
+
 class BitSlices:
-    """Bitmaps of the integer components of a block of vectors, rows in ascending id order."""
-
-    def __init__(self, values: np.ndarray):
-        self.values = values
-        self.rows, self.width = values.shape
-        self.low = int(values.min())
-        self.bits = max(int(values.max()) - self.low, 1).bit_length()
-        shifted = (values - self.low).T
-        padded = np.zeros((self.width, -(-self.rows // 64) * 64), np.uint64)
-        padded[:, : self.rows] = shifted
-        planes = [np.packbits((padded >> np.uint64(b) & np.uint64(1)).astype(bool), axis=1, bitorder="little") for b in range(self.bits)]
-        self.slices = np.stack(planes, axis=1).view(np.uint64)  # component, bit, word
-        self.inverse = ~self.slices
-        self.everyone = _bitmap(np.arange(self.rows), self.slices.shape[2])
+    """A block of the index: bitmaps of the components less ``low``, rows in ascending id order."""
+
+    def __init__(self, slices: np.ndarray, rows: int, low: int):
+        self.slices, self.low, self.bits = slices, low, slices.shape[1]
+        self.inverse = ~slices
+        self.everyone = _bitmap(np.arange(rows), slices.shape[2])
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """Components ``(component, row)`` of some rows."""
+        bits = self.slices[:, :, rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)
+        return (bits << np.arange(self.bits, dtype=np.uint64)[:, None]).sum(axis=1, dtype=np.uint64).astype(np.int64) + self.low
 
     def scores(self, query: np.ndarray) -> list[np.ndarray]:
         """Score slices, least significant first, up to a constant that is the same for all rows.
@@ -116,6 +121,11 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def _packed(name: str, rows: pd.DataFrame, data: np.ndarray) -> pd.DataFrame:
+    ids = rows["vec_id"].to_numpy(np.int64)
+    return pd.DataFrame({name: [int(rows[name].iloc[0])], "ids": [ids.tobytes()], "data": [data.tobytes()]})
+
+
 def top_inner_products(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     """The ``k`` best other vectors for each vector of ``vectors`` (``vec_id``, ``embedding``) that meets ``queries``.
 
@@ -127,40 +137,48 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     """
     whole = vectors.select("vec_id", quantised(F.col("embedding")).alias("v")).where("v is not null and vec_id is not null")
     whole = materialize(whole.groupBy("vec_id").agg(F.max("v").alias("v")), "quantised-vectors")
-    rows, width = whole.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
-    blocks = max(1, -(-rows // BLOCK_VECTORS))
     asked = whole.where(queries)
-    chunks = max(1, -(-asked.count() // BLOCK_QUERIES))
-
-    def pack(block: pd.DataFrame) -> pd.DataFrame:
+    rows, width, low, high = whole.agg(
+        F.count("*"), F.max(F.size("v")), F.least(F.min(F.array_min("v")), F.lit(0)), F.greatest(F.max(F.array_max("v")), F.lit(0))
+    ).first()
+    width, bits = width or 1, max(high - low, 1).bit_length()
+    # a block for each task that can run at once, more if they would grow too large
+    parallel = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(parallel, -(-rows * width * bits // (8 * BLOCK_BYTES)))
+    groups = max(1, -(-asked.count() // GROUP_QUERIES))
+
+    def pack_index(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("vec_id")
-        ids, values = block["vec_id"].to_numpy(np.int64), _matrix(block["v"], width)
-        return pd.DataFrame({"part": [int(block["part"].iloc[0])], "ids": [ids.tobytes()], "data": [values.tobytes()]})
-
-    def packed(rows: DataFrame, parts: int) -> DataFrame:
-        dealt = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-        return dealt.groupBy("part").applyInPandas(pack, "part long, ids binary, data binary")
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                ids, asked_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.asked_ids, np.int64)
-                index = BitSlices(np.frombuffer(row.data, np.int64).reshape(-1, width))
-                own = np.searchsorted(ids, asked_ids)
-                found = []
-                for query_id, at, query in zip(asked_ids, own, np.frombuffer(row.asked, np.int64).reshape(-1, width)):
-                    here = int(at) if at < len(ids) and ids[at] == query_id else None
-                    best = index.top(query, k, here)
-                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": index.values[best] @ query}))
-                yield pd.concat(found)
-
-    index = packed(whole, blocks)
-    questions = packed(asked, chunks).select("part", F.col("ids").alias("asked_ids"), F.col("data").alias("asked"))
-    # every block of the index meets every block of queries
-    pairs = index.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))).drop("part").join(
-        questions.withColumnRenamed("part", "chunk"), "chunk"
+        slices = slice_bits(_matrix(block["v"], width) - low, bits)
+        return _packed("block", block, slices)
+
+    def pack_queries(group: pd.DataFrame) -> pd.DataFrame:
+        return _packed("group", group, _matrix(group["v"], width))
+
+    def search(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({c: np.empty(0, np.int64) for c in ("query_id", "vec_id", "score")})]
+        if len(index) and len(asked):
+            ids, asked_ids = (np.frombuffer(side["ids"].iloc[0], np.int64) for side in (index, asked))
+            slices = BitSlices(np.frombuffer(index["data"].iloc[0], np.uint64).reshape(width, bits, -1), len(ids), low)
+            own = np.searchsorted(ids, asked_ids)
+            for query_id, at, query in zip(asked_ids, own, np.frombuffer(asked["data"].iloc[0], np.int64).reshape(-1, width)):
+                best = slices.top(query, k, int(at) if at < len(ids) and ids[at] == query_id else None)
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": query @ slices.vectors(best)}))
+        return pd.concat(found)
+
+    def dealt(rows: DataFrame, name: str, parts: int) -> DataFrame:
+        return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts))).groupBy(name)
+
+    def every(name: str, parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias(name)
+
+    index = dealt(whole, "block", blocks).applyInPandas(pack_index, "block long, ids binary, data binary")
+    questions = dealt(asked, "group", groups).applyInPandas(pack_queries, "group long, ids binary, data binary")
+    # every group of queries meets every block
+    index, questions = index.select("*", every("group", groups)), questions.select("*", every("block", blocks))
+    hits = index.groupBy("block", "group").cogroup(questions.groupBy("block", "group")).applyInPandas(
+        search, "query_id long, vec_id long, score long"
     )
-    hits = pairs.repartition(blocks * chunks).mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

@@ -174,9 +174,11 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 20) -> Data
 
     index = dealt(whole, "block", blocks).applyInPandas(pack_index, "block long, ids binary, data binary")
     questions = dealt(asked, "group", groups).applyInPandas(pack_queries, "group long, ids binary, data binary")
-    # every group of queries meets every block
-    index, questions = index.select("*", every("group", groups)), questions.select("*", every("block", blocks))
-    hits = index.groupBy("block", "group").cogroup(questions.groupBy("block", "group")).applyInPandas(
+    # every group of queries meets every block; few bytes take long to score, so Spark must not join them into few tasks
+    pair = ["block", "group"]
+    index = index.select("*", every("group", groups)).repartition(16 * parallel, *pair)
+    questions = questions.select("*", every("block", blocks)).repartition(16 * parallel, *pair)
+    hits = index.groupBy(*pair).cogroup(questions.groupBy(*pair)).applyInPandas(
         search, "query_id long, vec_id long, score long"
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -111,17 +111,15 @@ def render_tiles(raster: DataFrame, size: int = 16) -> DataFrame:
         return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", crc)
 
     def encode(pixels) -> bytes:
-        raw = bytearray()
-        for row in range(size):
-            raw.append(0)
-            raw += bytes(int(p) for p in pixels[row * size : (row + 1) * size])
+        levels = pixels if isinstance(pixels, bytes) else pixels.astype("uint8").tobytes()
+        raw = b"".join(b"\0" + levels[i : i + size] for i in range(0, size * size, size))
         return b"".join(
             (
                 b"\x89PNG\r\n\x1a\n",
                 chunk(b"IHDR", struct.pack(">IIBBBBB", size, size, 8, 3, 0, 0, 0)),
                 chunk(b"PLTE", palette),
                 chunk(b"tRNS", trns),
-                chunk(b"IDAT", zlib.compress(bytes(raw), 6)),
+                chunk(b"IDAT", zlib.compress(raw, 6)),
                 chunk(b"IEND", b""),
             )
         )

@@ -83,6 +83,13 @@ def test_components_small(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "x"}
 
 
+def test_components_of_a_long_chain_in_random_order(spark):
+    order = np.random.default_rng(1).permutation(1000).tolist()
+    e = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    found = connected_components(e, max_iter=25).collect()
+    assert len(found) == 1000 and {r.component for r in found} == {0}
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_squad_groups_against_union_find(spark, request, which):
     root = request.getfixturevalue(which)

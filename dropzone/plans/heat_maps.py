@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dropzone.functions.columns import utc_date, utc_monday, valid_json_object
 from dropzone.operators.heat import MAP_CELLS, bin_points, count_cells, map_grid, scale_intensity
 from dropzone.operators.lookup import attach_causer, attach_map
-from dropzone.plans.common import load, ordinary, telemetry_points
+from dropzone.plans.common import join_match_slices, load, ordinary, telemetry_points
 from dropzone.sources.schemas import schema_of
 from dropzone.sources.tables import scan_shards, select_shards, table_path
 
@@ -270,7 +270,7 @@ def early_kill_heat(spark: SparkSession, root: str) -> DataFrame:
     """Deaths in the first five minutes of ordinary matches: which landings turn into fights."""
     kills = _kills(spark, root, *_DEATH_COLS, "elapsed_s").where(F.col("elapsed_s") < 300)
     ordinary_ids = load(spark, root, "matches").where(ordinary()).select("match_id")
-    kills = kills.join(ordinary_ids, "match_id", "left_semi")
+    kills = join_match_slices(kills, ordinary_ids, "victim_x")
     cells = death_cells(kills, load(spark, root, "maps"))
     return scale_intensity(cells).select("map_code", "cx", "cy", "n", "level")
 
@@ -331,7 +331,7 @@ def mode_heat_difference(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("game_mode").isin("solo", "duo", "squad"), "tpp")
     )
     modes = load(spark, root, "matches").select("match_id", view.alias("view")).where(F.col("view").isNotNull())
-    kills = _kills(spark, root, *_DEATH_COLS).join(modes, "match_id")
+    kills = join_match_slices(_kills(spark, root, *_DEATH_COLS), modes, "victim_x")
     cells = death_cells(kills, load(spark, root, "maps"), ["view"])
     wide = cells.groupBy("map_code", "cx", "cy").agg(
         F.sum(F.when(F.col("view") == "fpp", F.col("n")).otherwise(0)).alias("nf"),

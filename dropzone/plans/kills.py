@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dropzone.functions.columns import distance_m, finite
 from dropzone.operators.lookup import attach_causer, attach_map
 from dropzone.operators.ranking import top_k
-from dropzone.plans.common import distinct_rosters, distinct_rows, load, ordinary
+from dropzone.plans.common import distinct_rosters, distinct_rows, join_match_slices, load, ordinary
 
 # SQL (DuckDB) of the expected result, stating what each job returns.
 
@@ -256,7 +256,7 @@ def kill_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Kills and deaths per map and minute of match time in ordinary matches."""
     k = _distinct_kills(spark, root).select("match_id", "map_code", "elapsed_s", "killer_account")
     ids = load(spark, root, "matches").where(ordinary()).select("match_id")
-    k = attach_map(k.join(ids, "match_id", "left_semi"), load(spark, root, "maps"))
+    k = attach_map(join_match_slices(k, ids, "elapsed_s"), load(spark, root, "maps"))
     k = k.withColumn("minute", F.floor(F.col("elapsed_s") / 60).cast("int"))
     return k.groupBy("map_code", "minute").agg(
         F.count("killer_account").alias("kills"), F.count(F.lit(1)).alias("deaths")

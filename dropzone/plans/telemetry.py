@@ -16,7 +16,7 @@ from dropzone.functions.columns import distance_m, finite, json_double, json_tex
 from dropzone.operators.asof import asof_join
 from dropzone.operators.lookup import attach_causer
 from dropzone.operators.series import path_length
-from dropzone.plans.common import load, match_maps, ordinary, telemetry_events
+from dropzone.plans.common import join_match_slices, load, match_maps, ordinary, telemetry_events
 from dropzone.session import new_output_dir
 
 _T = "t AS (SELECT DISTINCT ON (event_id) * FROM telemetry WHERE event_type = '{0}')"
@@ -267,7 +267,7 @@ def _payload_events(spark: SparkSession, root: str, event_type: str, field: str,
     value = F.when(valid_json_object("payload"), json_text("payload", path)).alias(field)
     t = telemetry_events(spark, root, [event_type], ["event_id", "match_id", "account_id", value])
     t = t.where(F.col(field).isNotNull())
-    return t.join(match_maps(spark, root).select("match_id", "map_code"), "match_id")
+    return join_match_slices(t, match_maps(spark, root).select("match_id", "map_code"), "event_id")
 
 
 def item_pickup_popularity(spark: SparkSession, root: str) -> DataFrame:

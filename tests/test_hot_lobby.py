@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from dropzone.plans import heat_maps, kills
+from dropzone.plans import heat_maps, kills, telemetry
 
 
 def exchanges_by_match(df) -> list[str]:
@@ -20,7 +20,17 @@ def exchanges_by_match(df) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "job, fact", [(heat_maps.match_death_heat, "victim_x"), (kills.kill_reconciliation, "killer_account"), (heat_maps.position_heat_by_phase, "location")]
+    "job, fact",
+    [
+        (heat_maps.match_death_heat, "victim_x"),
+        (heat_maps.early_kill_heat, "victim_x"),
+        (heat_maps.mode_heat_difference, "victim_x"),
+        (heat_maps.position_heat_by_phase, "location"),
+        (kills.kill_reconciliation, "killer_account"),
+        (kills.kill_timeline, "killer_account"),
+        (telemetry.item_pickup_popularity, "payload"),
+        (telemetry.vehicle_usage, "payload"),
+    ],
 )
 def test_events_are_counted_or_dealt_before_they_meet_by_match(spark, sf001, job, fact):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

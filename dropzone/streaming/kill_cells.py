@@ -16,16 +16,12 @@ from dropzone.operators.heat import bin_points, map_grid
 from dropzone.operators.upsert import merge_into, read_merged, query_run_id
 from dropzone.plans.heat_maps import kill_points
 from dropzone.sources.schemas import CELLS, schema_of
+from dropzone.streaming.arrivals import arriving_files
 
 
-def cell_count_stream(spark: SparkSession, source: str, maps_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def cell_count_stream(spark: SparkSession, source: str, maps_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming running counts ``(map_code, cx, cy, n)`` over kill shard files under ``source``."""
-    kills = (
-        spark.readStream.schema(schema_of("kill_events"))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-        .select("map_code", "victim_x", "victim_y")
-    )
+    kills = arriving_files(spark, "kill_events", source, max_files_per_trigger).select("map_code", "victim_x", "victim_y")
     maps = spark.read.schema(schema_of("maps")).parquet(maps_path)
     binned = bin_points(kill_points(kills, maps), map_grid())
     return binned.groupBy("map_code", "cx", "cy").agg(F.count(F.lit(1)).alias("n"))
@@ -37,7 +33,7 @@ def run_kill_heat_stream(
     maps_path: str,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every shard file now under ``source`` that earlier runs did not, then stop.
 

@@ -145,3 +145,16 @@ def test_kill_heat_stream_ignores_arrival_order(spark, odd, scratch):
             os.rename(os.path.join(staging, f"shard-{s}"), os.path.join(landing, f"shard-{s}"))
         kc.run_kill_heat_stream(spark, f"{landing}/*", maps, table, ckpt, max_files_per_trigger=3)
     assert_same(kc.read_cell_table(spark, table), duck(odd), hm.KILL_CELLS_SQL)
+
+
+def micro_batches(checkpoint):
+    """Number of micro-batches a stream has run."""
+    return len([name for name in os.listdir(os.path.join(checkpoint, "offsets")) if name.isdigit()])
+
+
+def test_many_small_kill_files_are_counted_in_one_batch(spark, odd, scratch):
+    landing, table, ckpt = (os.path.join(scratch, name) for name in ("landing", "cells", "ckpt"))
+    spark.read.parquet(os.path.join(odd, "kill_events.parquet")).repartition(12).write.parquet(landing)
+    kc.run_kill_heat_stream(spark, landing, os.path.join(odd, "maps.parquet"), table, ckpt)
+    assert micro_batches(ckpt) == 1
+    assert_same(kc.read_cell_table(spark, table), duck(odd), hm.KILL_CELLS_SQL)

@@ -20,6 +20,7 @@ from dropzone.operators.lookup import attach_map
 from dropzone.operators.upsert import merge_into, query_run_id
 from dropzone.sources import fs
 from dropzone.sources.schemas import CELLS, schema_of
+from dropzone.streaming.arrivals import arriving_files
 
 FINGERPRINT = ["file_rows", "hash_a", "hash_b"]
 COUNTED_FILES = T.StructType(
@@ -74,7 +75,7 @@ def count_new_files(spark: SparkSession, table: str, deliveries: DataFrame, maps
 
 
 def run_delivered_kill_cells(
-    spark: SparkSession, source: str, maps_path: str, table: str, checkpoint: str, max_files_per_trigger: int = 100
+    spark: SparkSession, source: str, maps_path: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Count every delivered file now under ``source`` that earlier runs did not see, then stop.
 
@@ -84,9 +85,7 @@ def run_delivered_kill_cells(
     """
     maps = spark.read.schema(schema_of("maps")).parquet(maps_path)
     query = (
-        spark.readStream.schema(schema_of("kill_deliveries"))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
+        arriving_files(spark, "kill_deliveries", source, max_files_per_trigger)
         .writeStream.foreachBatch(lambda batch, i: count_new_files(spark, table, batch, maps, query_run_id(spark, i)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

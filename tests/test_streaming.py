@@ -158,3 +158,12 @@ def test_many_small_kill_files_are_counted_in_one_batch(spark, odd, scratch):
     kc.run_kill_heat_stream(spark, landing, os.path.join(odd, "maps.parquet"), table, ckpt)
     assert micro_batches(ckpt) == 1
     assert_same(kc.read_cell_table(spark, table), duck(odd), hm.KILL_CELLS_SQL)
+
+
+def test_many_small_deliveries_are_counted_in_one_batch(spark, odd, scratch):
+    landing, table, ckpt = (os.path.join(scratch, name) for name in ("landing", "cells", "ckpt"))
+    kills = spark.read.parquet(os.path.join(odd, "kill_events.parquet")).drop("shard")
+    named = kills.selectExpr("concat('match-', match_id) AS file_name", "current_timestamp() AS delivered_at", "*")
+    named.withColumn("part", F.pmod(F.hash("file_name"), F.lit(120))).repartition("part").write.partitionBy("part").parquet(landing)
+    dk.run_delivered_kill_cells(spark, f"{landing}/*", os.path.join(odd, "maps.parquet"), table, ckpt)
+    assert micro_batches(ckpt) == 1

@@ -98,6 +98,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     labelled with before, so whole groups merge at once: 5,000 vertices linked
     in a row in random order take about 20 rounds, not thousands. Each round is
     written to the shared working folder and the round before it removed.
+    Labels are joined by shuffling: as broadcasts, all of them would pass through
+    the driver several times a round.
     Raises an error if labels still change after ``max_iter`` rounds.
     """
     spark = edges.sparkSession
@@ -111,14 +113,14 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
         F.col("src").alias("id"), F.least("src", "m").alias("label"), F.col("src").alias("before")
     ), "round-0")
     for i in range(1, max_iter + 1):
-        told = both.join(labels.select(F.col("id").alias("src"), "label"), "src").select("dst", "label")
+        told = both.join(labels.select(F.col("id").alias("src"), "label").hint("merge"), "src").select("dst", "label")
         merged = labels.where("label < before").select(F.col("before").alias("dst"), "label")
         msgs = told.unionByName(merged).groupBy("dst").agg(F.min("label").alias("m"))
         # pointer jumping: a vertex's label is a vertex of the same component,
         # so taking that vertex's own label is safe and halves chains
         jump = labels.select(F.col("id").alias("m"), F.col("label").alias("further"))
-        step = msgs.join(jump, "m").select(F.col("dst").alias("id"), F.least("m", "further").alias("new"))
-        new = labels.join(step, "id").select(
+        step = msgs.join(jump.hint("merge"), "m").select(F.col("dst").alias("id"), F.least("m", "further").alias("new"))
+        new = labels.join(step.hint("merge"), "id").select(
             "id", F.least("label", "new").alias("label"), F.col("label").alias("before")
         )
         new = saved(new, f"round-{i}")

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from dropzone.operators.graph import connected_components, pagerank
+from dropzone.operators.graph import _saver, connected_components, pagerank
 from dropzone.plans import graphs as gr
 
 
@@ -105,3 +105,21 @@ def test_squad_groups_against_union_find(spark, request, which):
     want = union_find(pairs)
     got = {r.account_id: (r.group_id, r.size) for r in gr.squad_groups(spark, root).collect()}
     assert got == want
+
+
+def test_components_broadcast_no_labels(spark, monkeypatch):
+    plans = []
+
+    def recording(session, folder):
+        save = _saver(session, folder)
+
+        def saved(df, name):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return save(df, name)
+
+        return saved
+
+    monkeypatch.setattr("dropzone.operators.graph._saver", recording)
+    found = connected_components(spark.createDataFrame([("a", "b"), ("c", "b"), ("d", "e")], "src string, dst string"))
+    assert {tuple(r) for r in found.collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "d")}
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)

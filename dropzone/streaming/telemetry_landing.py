@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from dropzone.operators.upsert import touched_partitions
 from dropzone.plans.telemetry import INGESTED, typed_events
-from dropzone.sources.schemas import schema_of
+from dropzone.streaming.arrivals import arriving_files
 
 STREAM_QUARANTINE = T.StructType(
     [
@@ -37,6 +37,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
     seen = touched_partitions(spark, events_path, INGESTED, good, ["event_date", "event_type"])
     if seen is not None:
         good = good.join(seen.select("event_id"), "event_id", "left_anti")
+    good = good.hint("rebalance", "event_date", "event_type")  # or every task would write a file for each date and type
     good.write.mode("append").partitionBy("event_date", "event_type").parquet(events_path)
 
     bad = typed.where(~F.col("_valid")).select(
@@ -45,19 +46,15 @@ def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
     seen_bad = touched_partitions(spark, quarantine_path, STREAM_QUARANTINE, bad, ["event_date"])
     if seen_bad is not None:
         bad = bad.join(seen_bad.select("event_id"), "event_id", "left_anti")
-    bad.write.mode("append").partitionBy("event_date").parquet(quarantine_path)
+    bad.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(quarantine_path)
     typed.unpersist()
 
 
 def run_telemetry_landing(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Land every telemetry file now under ``source`` not processed before, then stop."""
-    stream = (
-        spark.readStream.schema(schema_of("telemetry"))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    stream = arriving_files(spark, "telemetry", source, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(lambda b, _: land_batch(spark, b, out_dir))
         .option("checkpointLocation", checkpoint)

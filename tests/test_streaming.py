@@ -167,3 +167,11 @@ def test_many_small_deliveries_are_counted_in_one_batch(spark, odd, scratch):
     named.withColumn("part", F.pmod(F.hash("file_name"), F.lit(120))).repartition("part").write.partitionBy("part").parquet(landing)
     dk.run_delivered_kill_cells(spark, f"{landing}/*", os.path.join(odd, "maps.parquet"), table, ckpt)
     assert micro_batches(ckpt) == 1
+
+
+def test_many_small_telemetry_files_land_in_one_batch(spark, odd, scratch):
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "out", "ckpt"))
+    spark.read.parquet(os.path.join(odd, "telemetry.parquet")).repartition(12).write.parquet(landing)
+    tl.run_telemetry_landing(spark, landing, out, ckpt)
+    assert micro_batches(ckpt) == 1
+    assert_same(tl.read_landed(spark, out), duck(odd), tm.TELEMETRY_INGEST_SQL)

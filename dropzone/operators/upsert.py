@@ -114,7 +114,8 @@ def merge_into(
             both = batch if existing is None else existing.unionByName(batch)
             extra = [c for c in partition_by if c not in keys]
             merged = both.groupBy(*keys, *extra).agg(*[F.sum(c).cast(schema[c].dataType).alias(c) for c in values])
-        merged.select(*schema.names).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+        merged = merged.select(*schema.names).hint("rebalance", *partition_by)  # few files for each partition
+        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     staged = spark.read.schema(schema).parquet(staging).select(*schema.names)
     (
         staged.write.mode("overwrite")

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from dropzone.functions.columns import utc_date, utc_slot
 from dropzone.operators.upsert import merge_into, query_run_id, touched_partitions
 from dropzone.sources import fs
-from dropzone.sources.schemas import schema_of
+from dropzone.streaming.arrivals import arriving_files
 
 WINDOW_S = 300
 
@@ -95,7 +95,7 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
         late_rows = new.where(F.col("late")).select("event_id", "event_type", "event_ts", "event_date")
         if fs.exists(spark, late_path):
             late_rows = late_rows.join(spark.read.schema(LATE).parquet(late_path).select("event_id"), "event_id", "left_anti")
-        late_rows.write.mode("append").partitionBy("event_date").parquet(late_path)
+        late_rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(late_path)
         top = new.agg(F.max(F.unix_micros("event_ts"))).collect()[0][0]
         if top is not None:
             spark.createDataFrame([(batch_id, int(top))], MARKS).write.mode("append").parquet(f"{state}/marks")
@@ -104,7 +104,7 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
     old = touched_partitions(spark, seen_path, SEEN, ids, ["event_date"])
     if old is not None:
         ids = ids.join(old.select("event_id"), "event_id", "left_anti")
-    ids.write.mode("append").partitionBy("event_date").parquet(seen_path)
+    ids.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(seen_path)
     if made_staging:
         fs.remove_own(spark, staged)
 
@@ -115,14 +115,10 @@ def run_event_counts(
     state: str,
     checkpoint: str,
     lateness_s: int | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Count the events of every telemetry file now under ``source`` not processed before, then stop."""
-    stream = (
-        spark.readStream.schema(schema_of("telemetry"))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    stream = arriving_files(spark, "telemetry", source, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(lambda b, i: count_batch(spark, b, i, state, lateness_s))
         .option("checkpointLocation", checkpoint)

@@ -175,3 +175,12 @@ def test_many_small_telemetry_files_land_in_one_batch(spark, odd, scratch):
     tl.run_telemetry_landing(spark, landing, out, ckpt)
     assert micro_batches(ckpt) == 1
     assert_same(tl.read_landed(spark, out), duck(odd), tm.TELEMETRY_INGEST_SQL)
+
+
+def test_many_small_telemetry_files_are_counted_in_one_batch(spark, odd, scratch):
+    landing, state, ckpt = (os.path.join(scratch, name) for name in ("landing", "state", "ckpt"))
+    telemetry = spark.read.parquet(os.path.join(odd, "telemetry.parquet"))
+    telemetry.repartition(12).write.parquet(landing)
+    ec.run_event_counts(spark, landing, state, ckpt)
+    assert micro_batches(ckpt) == 1
+    assert rows_of_spark(ec.read_counts(spark, state)) == rows_of_spark(ec.batch_event_counts(telemetry))

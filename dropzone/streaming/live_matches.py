@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from dropzone.functions.columns import json_int, valid_json_object
 from dropzone.operators.upsert import merge_into, query_run_id
-from dropzone.sources.schemas import schema_of
+from dropzone.streaming.arrivals import arriving_files
 from dropzone.streaming.state import state_on_disk
 
 QUIET_S = 600
@@ -149,7 +149,7 @@ def summarize_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_di
 
 
 def run_live_matches(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1, disorder: str = "1 hour"
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None, disorder: str = "1 hour"
 ) -> None:
     """Follow the matches in every telemetry file now under ``source`` not processed before, then stop.
 
@@ -157,7 +157,7 @@ def run_live_matches(
     by which rows may arrive out of order before a summary is closed too early.
     Rows behind the clock still count. Needs protobuf in Python.
     """
-    files = spark.readStream.schema(schema_of("telemetry")).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    files = arriving_files(spark, "telemetry", source, max_files_per_trigger)
     slots = (
         match_slots(files)
         .withWatermark("ingest_ts", disorder)
